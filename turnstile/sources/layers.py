@@ -97,3 +97,51 @@ def replace_table(df: DataFrame, path: str) -> None:
 def inspect_layer(df: DataFrame, n: int = 20) -> tuple[T.StructType, int, DataFrame]:
     """Schema, exact row count and the first ``n`` rows of a layer."""
     return df.schema, df.count(), df.limit(n)
+
+
+def layer_bytes(spark: SparkSession, path: str) -> int:
+    """Total bytes of the data files under a layer folder."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
+
+
+CURRENT_POINTER = "_CURRENT"
+
+
+def current_version(spark: SparkSession, home: str) -> str | None:
+    """Folder name of a versioned table's active file set, if one was published."""
+    text = P.read_text(spark, P.join(home, CURRENT_POINTER))
+    return text.strip() if text else None
+
+
+def compact_layer(spark: SparkSession, source: str, home: str, target_file_bytes: int = 128 * 1024 * 1024) -> str:
+    """Rewrite a layer's many small files into files of about ``target_file_bytes``.
+
+    The rows are read through the source's commit log (so only committed
+    batches count), written as a new version folder under ``home``, and only
+    then published by replacing the small ``_CURRENT`` pointer file in one
+    step. Readers that resolve the pointer see the old or the new file set,
+    never a mix; the source folder is left untouched, so a stream reading it
+    keeps its own checkpointed progress and reads no row twice.
+    Returns the path of the new version.
+    """
+    rows = spark.read.parquet(source)
+    size = max(layer_bytes(spark, source), 1)
+    files = max(1, -(-size // target_file_bytes))
+    previous = current_version(spark, home)
+    number = 1 if previous is None else int(previous.split("=", 1)[1]) + 1
+    version = f"version={number}"
+    target = P.join(home, version)
+    rows.repartition(files).write.mode("errorifexists").parquet(target)
+    P.write_text(spark, P.join(home, CURRENT_POINTER), version)
+    return target
+
+
+def read_current(spark: SparkSession, home: str, schema: T.StructType | None = None) -> DataFrame:
+    """Batch scan of a versioned table's active file set."""
+    version = current_version(spark, home)
+    if version is None:
+        raise LayerUnavailable(f"no published version under {home}")
+    return read_layer(spark, P.join(home, version), schema)
