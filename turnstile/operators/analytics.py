@@ -190,12 +190,19 @@ def distinct_users(silver: DataFrame, item: str, user: str) -> DataFrame:
     return silver.groupBy(item).agg(F.countDistinct(user).alias("users"), F.count(F.lit(1)).alias("bookings"))
 
 
-def approx_distinct_users(silver: DataFrame, item: str, user: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per item (relative standard
-    error ``rsd``), never above the exact row count."""
+def approx_distinct_users(silver: DataFrame, item: str, user: str, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct users per item, never above the exact row count.
+
+    Uses an HLL sketch (``hll_sketch_agg``): below a few thousand distinct
+    values it keeps exact hash coupons, above that its relative standard
+    error is about ``1.04 / sqrt(2 ** lg_config_k)`` (0.8% at the default).
+    Sketches combine map-side and can be stored and merged later, so no
+    shuffle of (item, user) pairs is needed.
+    """
+    est = F.hll_sketch_estimate(F.hll_sketch_agg(user, lg_config_k))
     return (
         silver.groupBy(item)
-        .agg(F.approx_count_distinct(user, rsd).alias("_est"), F.count(F.lit(1)).alias("bookings"))
+        .agg(est.alias("_est"), F.count(F.lit(1)).alias("bookings"))
         .select(item, F.least("_est", "bookings").cast("long").alias("users_estimate"), "bookings")
     )
 

@@ -89,7 +89,7 @@ def movies_distinct_users_per_movie(spark: SparkSession, data_dir: str) -> DataF
 
 
 def approx_distinct_users_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct customers per film (about 1% standard error)."""
+    """Estimated distinct customers per film from mergeable HLL sketches."""
     return A.approx_distinct_users(silver_of(spark, data_dir, MOVIES), "movie", "user")
 
 
