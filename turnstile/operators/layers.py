@@ -99,23 +99,28 @@ def parse_payload(value: Column, domain: Domain) -> Column:
 def _bronze(landing: DataFrame, domain: Domain, stamp: Column | None, keep_value: bool) -> DataFrame:
     stamp = F.current_timestamp() if stamp is None else stamp
     raw = ["value"] if keep_value else []
-    return landing.select(
+    # ``inline`` flattens the parsed struct in a generator. Filters on the
+    # payload fields cannot be pushed below a generator, so each message is
+    # parsed once; pushed through a plain projection, every field test would
+    # re-parse the JSON text.
+    parsed = landing.select(
         "key",
         "topic",
         "partition",
         "offset",
         F.col("timestamp").alias("kafka_timestamp"),
         *raw,
-        parse_payload(F.col("value"), domain).alias("_p"),
-    ).select(
+        F.inline(F.array(parse_payload(F.col("value"), domain))),
+    )
+    return parsed.select(
         "key",
         "topic",
         "partition",
         "offset",
         "kafka_timestamp",
         *raw,
-        *[F.col(f"_p.{f}").alias(f) for f in domain.fields[:6]],
-        parse_payload_time(F.col("_p.timestamp")).alias(domain.time_col),
+        *domain.fields[:6],
+        parse_payload_time(F.col("timestamp")).alias(domain.time_col),
         stamp.alias("ingested_at"),
     )
 

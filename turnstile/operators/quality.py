@@ -29,8 +29,7 @@ def _stack(pairs: list[tuple[str, Column]], name_col: str, value_col: str) -> Co
 
 def quality_flags(landing: DataFrame, domain: Domain) -> DataFrame:
     """One row per message with a boolean per quality rule (a row may break several)."""
-    p = parse_payload(F.col("value"), domain)
-    parsed = landing.select(p.alias("_p")).select("_p.*")
+    parsed = landing.select(F.inline(F.array(parse_payload(F.col("value"), domain))))
     q, price = F.col(domain.quantity), F.col(domain.price)
     missing_text = F.lit(False)
     for c in domain.required_text:
