@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from turnstile.domains import DOMAINS, IPL, LIVE, MOVIES
 from turnstile.operators import analytics as A
 from turnstile.operators.layers import keep_valid, silver_columns
+from turnstile.plans import duckdb_sql as S
 from turnstile.plans.inputs import bronze_of, silver_of
 
 
@@ -101,3 +102,76 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per domain by delay between payload time and broker time."""
     return A.delay_histogram(_all_sales(spark, data_dir))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+DAILY_REVENUE_ALL_DOMAINS_SQL = S.with_all(
+    "SELECT domain, CAST(payload_time AS DATE) AS event_date, count(*) AS rows, "
+    "CAST(sum(revenue) AS BIGINT) AS revenue, CAST(sum(quantity) AS BIGINT) AS quantity "
+    "FROM sales GROUP BY ALL"
+)
+MOVIES_MONTHLY_REVENUE_SQL = S.with_layers(
+    (MOVIES,),
+    "SELECT booking_year, booking_month, count(*) AS bookings, CAST(sum(total_amount) AS BIGINT) AS revenue, "
+    "CAST(sum(seats) AS BIGINT) AS seats, count(DISTINCT movie) AS titles FROM movies_silver GROUP BY ALL",
+)
+MOVIES_TOP_MOVIES_PER_CITY_SQL = S.with_layers(
+    (MOVIES,),
+    "SELECT city, CAST(rank AS INTEGER) AS rank, movie, revenue, bookings FROM ("
+    "SELECT city, movie, revenue, bookings, row_number() OVER (PARTITION BY city ORDER BY revenue DESC, movie) AS rank "
+    "FROM (SELECT city, movie, CAST(sum(total_amount) AS BIGINT) AS revenue, count(*) AS bookings "
+    "FROM movies_silver GROUP BY ALL)) WHERE rank <= 3",
+)
+LIVE_TOP_ARTISTS_PER_EVENT_TYPE_SQL = S.with_layers(
+    (LIVE,),
+    "SELECT event_type, CAST(rank AS INTEGER) AS rank, artist, revenue, events, tickets FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY event_type ORDER BY revenue DESC, artist) AS rank "
+    "FROM (SELECT event_type, artist, CAST(sum(total_revenue) AS BIGINT) AS revenue, count(*) AS events, "
+    "CAST(sum(tickets) AS BIGINT) AS tickets FROM live_silver GROUP BY ALL)) WHERE rank <= 5",
+)
+IPL_TEAM_REVENUE_BOTH_SIDES_SQL = S.with_layers(
+    (IPL,),
+    "SELECT team, count(*) AS matches, CAST(sum(total_revenue) AS BIGINT) AS revenue, "
+    "CAST(sum(tickets_sold) AS BIGINT) AS tickets FROM ("
+    "SELECT team1 AS team, total_revenue, tickets_sold FROM ipl_silver UNION ALL "
+    "SELECT team2, total_revenue, tickets_sold FROM ipl_silver WHERE team2 <> team1) GROUP BY team",
+)
+IPL_FIXTURE_REVENUE_SQL = S.with_layers(
+    (IPL,),
+    "SELECT least(team1, team2) AS team_a, greatest(team1, team2) AS team_b, count(*) AS matches, "
+    "CAST(sum(total_revenue) AS BIGINT) AS revenue, CAST(sum(tickets_sold) AS BIGINT) AS tickets, "
+    "CAST((200 * sum(price) + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS avg_price FROM ipl_silver GROUP BY ALL",
+)
+MOVIES_WEIGHTED_TICKET_PRICE_SQL = S.with_layers(
+    (MOVIES,),
+    "SELECT movie, CAST(sum(seats) AS BIGINT) AS seats, CAST(sum(total_amount) AS BIGINT) AS revenue, "
+    "CAST((200 * sum(total_amount) + sum(seats)) // (2 * sum(seats)) AS DOUBLE) / 100 AS weighted_price, "
+    "CAST((200 * sum(price) + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS mean_price FROM movies_silver GROUP BY movie",
+)
+MOVIES_HOURLY_REVENUE_WINDOWS_SQL = S.with_layers(
+    (MOVIES,),
+    "SELECT date_trunc('hour', booking_timestamp) AS window_start, "
+    "date_trunc('hour', booking_timestamp) + INTERVAL 1 HOUR AS window_end, count(*) AS bookings, "
+    "CAST(sum(total_amount) AS BIGINT) AS revenue, CAST(sum(seats) AS BIGINT) AS seats "
+    "FROM movies_silver WHERE booking_timestamp IS NOT NULL GROUP BY ALL",
+)
+WEEKDAY_HOUR_HEATMAP_SQL = S.with_all(
+    "SELECT domain, CAST(isodow(payload_time) AS INTEGER) AS weekday, CAST(hour(payload_time) AS INTEGER) AS hour, "
+    "count(*) AS rows, CAST(sum(revenue) AS BIGINT) AS revenue FROM sales WHERE payload_time IS NOT NULL GROUP BY ALL"
+)
+MOVIES_BOOKINGS_UPSERT_SQL = S.with_layers(
+    (MOVIES,),
+    "SELECT booking_id, user, movie, city, seats, price, total_amount, booking_timestamp, kafka_timestamp, "
+    '"partition", "offset" FROM (SELECT *, row_number() OVER (PARTITION BY booking_id '
+    'ORDER BY kafka_timestamp DESC, "partition" DESC, "offset" DESC) AS rn FROM movies_silver) WHERE rn = 1',
+)
+MOVIES_DISTINCT_USERS_PER_MOVIE_SQL = S.with_layers(
+    (MOVIES,), "SELECT movie, count(DISTINCT user) AS users, count(*) AS bookings FROM movies_silver GROUP BY movie"
+)
+EVENT_DELAY_HISTOGRAM_SQL = S.with_all(
+    "SELECT domain, bucket, rows, rows / sum(rows) OVER (PARTITION BY domain) AS share FROM ("
+    "SELECT domain, CASE WHEN d < 0 THEN 'future' WHEN d < 60000000 THEN '<1m' WHEN d < 3600000000 THEN '1m-1h' "
+    "WHEN d < 86400000000 THEN '1h-1d' ELSE '>=1d' END AS bucket, count(*) AS rows FROM ("
+    "SELECT domain, epoch_us(kafka_timestamp) - epoch_us(payload_time) AS d FROM sales WHERE payload_time IS NOT NULL) "
+    "GROUP BY ALL)"
+)

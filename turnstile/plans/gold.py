@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnstile.domains import IPL, LIVE, MOVIES, Domain
 from turnstile.operators.gold import gold_table, ranked
+from turnstile.plans.duckdb_sql import gold_sql
 from turnstile.plans.inputs import silver_of
 
 
@@ -72,3 +73,18 @@ def live_tickets_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_events_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows, revenue and mean show revenue per UTC hour of day."""
     return gold_query(spark, data_dir, LIVE, "events_by_hour")
+
+
+# Reference SQL (DuckDB) for the twelve gold tables, in report order.
+MOVIES_REVENUE_PER_MOVIE_SQL = gold_sql(MOVIES, MOVIES.gold_spec("revenue_per_movie"))
+MOVIES_REVENUE_PER_CITY_SQL = gold_sql(MOVIES, MOVIES.gold_spec("revenue_per_city"))
+MOVIES_SEATS_PER_MOVIE_SQL = gold_sql(MOVIES, MOVIES.gold_spec("seats_per_movie"))
+MOVIES_BOOKINGS_BY_HOUR_SQL = gold_sql(MOVIES, MOVIES.gold_spec("bookings_by_hour"))
+IPL_REVENUE_PER_TEAM_SQL = gold_sql(IPL, IPL.gold_spec("revenue_per_team"))
+IPL_REVENUE_PER_STADIUM_SQL = gold_sql(IPL, IPL.gold_spec("revenue_per_stadium"))
+IPL_TICKETS_PER_TEAM_SQL = gold_sql(IPL, IPL.gold_spec("tickets_per_team"))
+IPL_MATCHES_BY_HOUR_SQL = gold_sql(IPL, IPL.gold_spec("matches_by_hour"))
+LIVE_REVENUE_PER_ARTIST_SQL = gold_sql(LIVE, LIVE.gold_spec("revenue_per_artist"))
+LIVE_REVENUE_PER_EVENT_TYPE_SQL = gold_sql(LIVE, LIVE.gold_spec("revenue_per_event_type"))
+LIVE_TICKETS_PER_LOCATION_SQL = gold_sql(LIVE, LIVE.gold_spec("tickets_per_location"))
+LIVE_EVENTS_BY_HOUR_SQL = gold_sql(LIVE, LIVE.gold_spec("events_by_hour"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnstile.domains import IPL, LIVE, MOVIES
 from turnstile.operators.layers import rejects
+from turnstile.plans import duckdb_sql
 from turnstile.plans.inputs import bronze_of, bronze_value_of, landing_of, silver_of
 
 
@@ -67,3 +68,12 @@ def ipl_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show messages silver drops, with the first rule each breaks."""
     return rejects(bronze_value_of(spark, data_dir, LIVE), LIVE)
+
+
+# Reference SQL (DuckDB) for the landing and rejects views.
+MOVIES_LANDING_SQL = duckdb_sql.landing_sql(MOVIES)
+IPL_LANDING_SQL = duckdb_sql.landing_sql(IPL)
+LIVE_LANDING_SQL = duckdb_sql.landing_sql(LIVE)
+MOVIES_REJECTS_SQL = duckdb_sql.rejects_sql(MOVIES)
+IPL_REJECTS_SQL = duckdb_sql.rejects_sql(IPL)
+LIVE_REJECTS_SQL = duckdb_sql.rejects_sql(LIVE)

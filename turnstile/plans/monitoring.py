@@ -9,6 +9,7 @@ from turnstile.domains import DOMAINS
 from turnstile.operators import logs as LG
 from turnstile.operators import quality as Q
 from turnstile.operators.analytics import union_all
+from turnstile.plans import duckdb_sql as S
 from turnstile.plans.inputs import all_logs, bronze_of, commits_of, landing_of, silver_of
 
 
@@ -68,3 +69,104 @@ def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def domain_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, kept rows, revenue, quantity and distinct ids per domain."""
     return union_all([Q.domain_totals(bronze_of(spark, data_dir, d), d) for d in DOMAINS])
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+_LOGS = S.all_logs()
+
+ROUTE_TOPICS_SQL = (
+    "SELECT topic, \"partition\", \"offset\", " + S.decode('"key"') + ' AS "key", v AS "value", '
+    "CASE topic WHEN 'movies' THEN 'MOVIE BOOKING' WHEN 'ipl2026' THEN 'IPL MATCH' "
+    "WHEN 'events' THEN 'EVENT BOOKING' ELSE 'UNKNOWN TOPIC' END AS label, "
+    "topic IN ('movies', 'ipl2026', 'events') AS is_known, "
+    "coalesce(CASE WHEN json_valid(v) THEN json_type(v) = 'OBJECT' END, false) AS is_object "
+    "FROM (SELECT *, " + S.decode('"value"') + " AS v FROM (" + _LOGS + "))"
+)
+OFFSET_REPORT_SQL = (
+    "WITH ends AS (SELECT topic, \"partition\", max(\"offset\") + 1 AS log_end_offset FROM (" + _LOGS + ") GROUP BY ALL), "
+    "latest AS (SELECT group_id, topic, \"partition\", "
+    "arg_max(committed_offset, (commit_time, committed_offset)) AS committed_offset, max(commit_time) AS last_commit_time "
+    "FROM offset_commits GROUP BY ALL) "
+    "SELECT group_id, topic, \"partition\", committed_offset, make_timestamp(epoch_us(last_commit_time)) AS last_commit_time, "
+    "CAST(coalesce(log_end_offset, 0) AS BIGINT) AS log_end_offset, "
+    "CAST(coalesce(log_end_offset, 0) - committed_offset AS BIGINT) AS lag "
+    "FROM latest LEFT JOIN ends USING (topic, \"partition\")"
+)
+COMMIT_REGRESSIONS_SQL = (
+    "SELECT group_id, topic, \"partition\", make_timestamp(epoch_us(commit_time)) AS commit_time, previous_offset, "
+    "committed_offset, previous_offset - committed_offset AS rewind FROM ("
+    "SELECT *, lag(committed_offset) OVER (PARTITION BY group_id, topic, \"partition\" "
+    "ORDER BY commit_time, committed_offset) AS previous_offset FROM ("
+    "SELECT DISTINCT group_id, topic, \"partition\", commit_time, committed_offset FROM offset_commits)) "
+    "WHERE committed_offset < previous_offset"
+)
+DUPLICATE_DELIVERIES_SQL = S.with_layers(
+    DOMAINS,
+    "SELECT l.topic, messages, null_values, distinct_values, messages - null_values - distinct_values AS repeated, "
+    "CAST(coalesce(repeated_ids, 0) AS BIGINT) AS repeated_ids FROM ("
+    "SELECT topic, count(*) AS messages, count(*) - count(\"value\") AS null_values, count(DISTINCT \"value\") AS distinct_values "
+    "FROM (" + _LOGS + ") GROUP BY topic) l LEFT JOIN ("
+    + " UNION ALL ".join(
+        f"SELECT '{d.topic}' AS topic, count(*) - count(DISTINCT {d.id_col}) AS repeated_ids FROM {d.name}_silver"
+        for d in DOMAINS
+    )
+    + ") s USING (topic)",
+)
+INGEST_RATE_PER_HOUR_SQL = (
+    "SELECT topic, w AS window_start, w + INTERVAL 1 HOUR AS window_end, count(*) AS messages, "
+    "CAST(coalesce(sum(octet_length(\"value\")), 0) AS BIGINT) AS value_bytes, count(*) - count(\"key\") AS keyless "
+    "FROM (SELECT *, date_trunc('hour', make_timestamp(epoch_us(\"timestamp\"))) AS w FROM (" + _LOGS + ")) GROUP BY topic, w"
+)
+PARTITION_SKEW_SQL = (
+    "SELECT *, messages / sum(messages) OVER (PARTITION BY topic) AS share FROM ("
+    "SELECT topic, \"partition\", count(*) AS messages, count(DISTINCT \"key\") AS distinct_keys, "
+    "count(*) - count(\"key\") AS keyless, max(\"offset\") + 1 AS end_offset, "
+    "make_timestamp(epoch_us(min(\"timestamp\"))) AS first_time, make_timestamp(epoch_us(max(\"timestamp\"))) AS last_time "
+    "FROM (" + _LOGS + ") GROUP BY ALL)"
+)
+HOT_KEYS_SQL = (
+    "WITH k AS (SELECT topic, " + S.decode('"key"') + " AS \"key\" FROM (" + _LOGS + ")), "
+    "g AS (SELECT topic, \"key\", count(*) AS messages FROM k GROUP BY topic, \"key\"), "
+    "c AS (SELECT *, sum(messages) OVER (PARTITION BY topic) AS total FROM g) "
+    "SELECT topic, CAST(rank AS INTEGER) AS rank, \"key\", messages, messages / total AS share FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY topic ORDER BY messages DESC, \"key\") AS rank FROM c WHERE \"key\" IS NOT NULL) "
+    "WHERE rank <= 10"
+)
+NAME_VARIANTS_SQL = S.with_layers(
+    DOMAINS,
+    " UNION ALL ".join(
+        f"SELECT '{d.name}' AS domain, '{c}' AS \"column\", {S.tidy(c)} AS tidied, count(DISTINCT {c}) AS spellings, "
+        f"count(*) AS rows FROM {d.name}_bronze WHERE {c} IS NOT NULL AND {d.id_col} IS NOT NULL AND "
+        + " AND ".join(f"{r} IS NOT NULL" for r in d.required_text)
+        + f" AND {d.quantity} > 0 AND price > 0 GROUP BY tidied HAVING count(DISTINCT {c}) > 1"
+        for d in DOMAINS
+        for c in d.text_cols
+    ),
+)
+DOMAIN_TOTALS_SQL = S.with_layers(
+    DOMAINS,
+    " UNION ALL ".join(
+        f"SELECT '{d.name}' AS domain, (SELECT count(*) FROM {d.log_table}) AS messages, count(*) AS kept, "
+        f"CAST(coalesce(sum({d.revenue}), 0) AS BIGINT) AS revenue, CAST(coalesce(sum({d.quantity}), 0) AS BIGINT) AS quantity, "
+        f"count(DISTINCT {d.id_col}) AS distinct_ids FROM {d.name}_silver"
+        for d in DOMAINS
+    ),
+)
+QUALITY_REPORT_SQL = S.with_layers(
+    DOMAINS,
+    "SELECT domain, rule, CAST(rows AS BIGINT) AS rows, rows / total AS share FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{d.name}' AS domain, count(*) AS total, "
+        f"count(*) FILTER (WHERE {' AND '.join(f'{x} IS NULL' for x in d.fields[:6])} AND ts_text IS NULL) AS unreadable, "
+        f"count(*) FILTER (WHERE {d.id_col} IS NULL) AS missing_id, "
+        f"count(*) FILTER (WHERE {' OR '.join(f'{x} IS NULL' for x in d.required_text)}) AS missing_text, "
+        f"count(*) FILTER (WHERE coalesce({d.quantity} <= 0, true)) AS bad_quantity, "
+        f"count(*) FILTER (WHERE coalesce(price <= 0, true)) AS bad_price, "
+        f"count(*) FILTER (WHERE {d.time_col} IS NULL) AS bad_time, "
+        f"count(*) FILTER (WHERE {d.quantity} > 0 AND price > 0 AND CAST({d.quantity} AS BIGINT) * price > 2147483647) AS int32_overflow, "
+        + (f"count(*) FILTER (WHERE {S.tidy('team1')} = {S.tidy('team2')}) AS same_teams " if d.name == "ipl" else "0 AS same_teams ")
+        + f"FROM {d.name}_bronze"
+        for d in DOMAINS
+    )
+    + ") UNPIVOT (rows FOR rule IN (unreadable, missing_id, missing_text, bad_quantity, bad_price, bad_time, int32_overflow, same_teams))",
+)
