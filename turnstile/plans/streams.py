@@ -7,6 +7,7 @@ Each run writes under a new folder inside the shared work folder
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,11 +112,20 @@ def movies_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_gold(spark: SparkSession, silver: DataFrame, domain: Domain, root: str) -> None:
-    """Replace each of a domain's four stored gold tables, in report order."""
+    """Replace each of a domain's four stored gold tables.
+
+    The silver columns the four tables need are computed once and kept
+    (memory, spilling to disk) while the tables are written, instead of
+    parsing the messages again for every table.
+    """
     r = P.PipelineRoot(root, domain.name)
-    stamp = F.current_timestamp()
-    for spec in domain.gold:
-        replace_table(gold_table(silver, spec, stamp), r.gold(spec.name))
+    needed = sorted({c for spec in domain.gold for c in [spec.key] + [m.column for m in spec.measures if m.column]})
+    rows = silver.select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for spec in domain.gold:
+            replace_table(gold_table(rows, spec), r.gold(spec.name))
+    finally:
+        rows.unpersist()
 
 
 def gold_report(spark: SparkSession, domain: Domain, root: str) -> DataFrame:
