@@ -7,14 +7,21 @@ from collections import Counter
 import duckdb
 import pytest
 
-from turnstile.plans import analytics, gold, layers, monitoring
+from turnstile.plans import analytics, gold, layers, monitoring, streams
 
-STAMPS = {"gold_updated_at"}
+STAMPS = {"gold_updated_at", "ingested_at", "bronze_ingested_at", "silver_ingested_at"}
 
 CASES = {
     "movies_landing": (layers.movies_landing, layers.MOVIES_LANDING_SQL),
     "ipl_landing": (layers.ipl_landing, layers.IPL_LANDING_SQL),
     "live_landing": (layers.live_landing, layers.LIVE_LANDING_SQL),
+    "movies_bronze": (layers.movies_bronze, layers.MOVIES_BRONZE_SQL),
+    "ipl_bronze": (layers.ipl_bronze, layers.IPL_BRONZE_SQL),
+    "live_bronze": (layers.live_bronze, layers.LIVE_BRONZE_SQL),
+    "movies_silver": (layers.movies_silver, layers.MOVIES_SILVER_SQL),
+    "ipl_silver": (layers.ipl_silver, layers.IPL_SILVER_SQL),
+    "live_silver": (layers.live_silver, layers.LIVE_SILVER_SQL),
+    "layer_row_counts": (streams.layer_row_counts, streams.LAYER_ROW_COUNTS_SQL),
     "movies_rejects": (layers.movies_rejects, layers.MOVIES_REJECTS_SQL),
     "ipl_rejects": (layers.ipl_rejects, layers.IPL_REJECTS_SQL),
     "live_rejects": (layers.live_rejects, layers.LIVE_REJECTS_SQL),

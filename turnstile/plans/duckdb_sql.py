@@ -97,7 +97,7 @@ def layer_ctes(d: Domain) -> str:
   FROM {d.log_table}
 ),
 {d.name}_obj AS (
-  SELECT *, CASE WHEN json_valid("value") AND json_type("value") = 'OBJECT' THEN "value" END AS obj
+  SELECT *, CASE WHEN json_valid("value") THEN CASE WHEN json_type("value") = 'OBJECT' THEN "value" END END AS obj
   FROM {d.name}_landing
 ),
 {d.name}_typed AS (
@@ -169,3 +169,31 @@ def with_all(body: str) -> str:
 
 def all_logs() -> str:
     return " UNION ALL ".join(f"SELECT * FROM {d.log_table}" for d in DOMAINS)
+
+
+def bronze_sql(d: Domain) -> str:
+    fields = ", ".join(d.fields[:6])
+    return with_layers(
+        (d,),
+        f'SELECT "key", topic, "partition", "offset", kafka_timestamp, {fields}, {d.time_col}, '
+        f"CAST(now() AS TIMESTAMP) AS ingested_at FROM {d.name}_bronze",
+    )
+
+
+def silver_sql(d: Domain) -> str:
+    p = d.time_prefix
+    fields = ", ".join(d.fields[:6])
+    return with_layers(
+        (d,),
+        f"SELECT {fields}, {d.revenue}, {d.time_col}, {p}_year, {p}_month, {p}_day, {p}_hour, kafka_timestamp, "
+        f"CAST(now() AS TIMESTAMP) AS bronze_ingested_at, CAST(now() AS TIMESTAMP) AS silver_ingested_at "
+        f"FROM {d.name}_silver",
+    )
+
+
+def layer_counts_sql() -> str:
+    parts = []
+    for d in DOMAINS:
+        for layer in ("landing", "bronze", "silver", "rejects"):
+            parts.append(f"SELECT '{d.name}' AS domain, '{layer}' AS layer, count(*) AS rows FROM {d.name}_{layer}")
+    return with_layers(DOMAINS, " UNION ALL ".join(parts))

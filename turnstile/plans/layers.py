@@ -70,10 +70,16 @@ def live_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects(bronze_value_of(spark, data_dir, LIVE), LIVE)
 
 
-# Reference SQL (DuckDB) for the landing and rejects views.
+# Reference SQL (DuckDB) for the layer views; stamp columns hold the run time.
 MOVIES_LANDING_SQL = duckdb_sql.landing_sql(MOVIES)
 IPL_LANDING_SQL = duckdb_sql.landing_sql(IPL)
 LIVE_LANDING_SQL = duckdb_sql.landing_sql(LIVE)
+MOVIES_BRONZE_SQL = duckdb_sql.bronze_sql(MOVIES)
+IPL_BRONZE_SQL = duckdb_sql.bronze_sql(IPL)
+LIVE_BRONZE_SQL = duckdb_sql.bronze_sql(LIVE)
+MOVIES_SILVER_SQL = duckdb_sql.silver_sql(MOVIES)
+IPL_SILVER_SQL = duckdb_sql.silver_sql(IPL)
+LIVE_SILVER_SQL = duckdb_sql.silver_sql(LIVE)
 MOVIES_REJECTS_SQL = duckdb_sql.rejects_sql(MOVIES)
 IPL_REJECTS_SQL = duckdb_sql.rejects_sql(IPL)
 LIVE_REJECTS_SQL = duckdb_sql.rejects_sql(LIVE)

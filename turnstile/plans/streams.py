@@ -25,6 +25,7 @@ from turnstile.operators.layers import (
     to_rejects,
     to_silver,
 )
+from turnstile.plans import duckdb_sql
 from turnstile.plans.inputs import landing_of, silver_of
 from turnstile.sources.layers import compact_layer, read_current, read_layer, replace_table, require_rows
 from turnstile.sources.logs import table_path
@@ -225,3 +226,6 @@ def movies_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     span = daily.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
     return trend_forecast(daily, "movie", F.lit(span["first"]), F.lit(span["last"]))
 
+
+# Reference SQL (DuckDB) for the stored-layer counts.
+LAYER_ROW_COUNTS_SQL = duckdb_sql.layer_counts_sql()
