@@ -170,13 +170,13 @@ def test_delay_histogram_shares(spark, data_dir, silvers):
 def test_messages_round_trip(spark, data_dir):
     from pyspark.sql import functions as F
 
-    from turnstile.operators.feeds import encode_messages
     from turnstile.functions import parse_payload_time, tidy_text
     from turnstile.operators.layers import parse_payload
 
     for d in (MOVIES, IPL, LIVE):
         silver = inputs.silver_of(spark, data_dir, d)
-        msgs = encode_messages(silver.withColumn("_rid", F.monotonically_increasing_id()), d)
+        msgs = getattr(Q, f"{d.name}_messages")(spark, data_dir)
+        assert msgs.count() == silver.count()
         assert msgs.columns == ["topic", "key", "value"]
         back = msgs.select(parse_payload(F.col("value"), d).alias("p")).select("p.*")
         again = back.select(

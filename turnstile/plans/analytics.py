@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from turnstile.domains import DOMAINS, IPL, LIVE, MOVIES
 from turnstile.operators import analytics as A
+from turnstile.operators.feeds import encode_messages
 from turnstile.operators.layers import keep_valid, silver_columns
 from turnstile.plans import duckdb_sql as S
 from turnstile.plans.inputs import bronze_of, silver_of
@@ -175,3 +176,18 @@ EVENT_DELAY_HISTOGRAM_SQL = S.with_all(
     "SELECT domain, epoch_us(kafka_timestamp) - epoch_us(payload_time) AS d FROM sales WHERE payload_time IS NOT NULL) "
     "GROUP BY ALL)"
 )
+
+
+def movies_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid, tidied booking as one keyed JSON message for topic movies."""
+    return encode_messages(silver_of(spark, data_dir, MOVIES), MOVIES)
+
+
+def ipl_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid, tidied match sale as one keyed JSON message for topic ipl2026."""
+    return encode_messages(silver_of(spark, data_dir, IPL), IPL)
+
+
+def live_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid, tidied show sale as one keyed JSON message for topic events."""
+    return encode_messages(silver_of(spark, data_dir, LIVE), LIVE)
