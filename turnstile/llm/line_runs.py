@@ -173,6 +173,12 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     return joined.select("row", F.coalesce(without_runs(touched, "runs"), "row.text").alias("kept_text"), "runs")
 
 
+def without_repeated_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` with the remaining text in ``text`` and its length in ``n_chars``."""
+    new = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
+    return remove_repeated_lines(docs).select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
+
+
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's text without passages that an earlier document has."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")

@@ -145,6 +145,12 @@ def mix_sources(df: DataFrame, weights: dict[str, float], block_rows: int = BLOC
     )
 
 
+def in_mixed_order(docs: DataFrame) -> DataFrame:
+    """``docs`` sorted so that files written from it hold the mix, one after the other."""
+    mixed = mix_sources(docs, tempered_weights(docs))
+    return mixed.repartitionByRange("position").sortWithinPartitions("position").select("row.*")
+
+
 def documents_in_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of every document in a mix that raises small sources."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "source", "n_chars")
