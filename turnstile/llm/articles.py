@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from turnstile.llm.frames import first_rows
+
 SAMPLE_PAGES = 500
 
 MARKUP = re.compile(
@@ -192,7 +194,7 @@ def extract_articles(pages: DataFrame, sample: int = SAMPLE_PAGES) -> DataFrame:
     empty text. Pages of any length are read whole; repeated rows stay repeated.
     """
     marked = pages.filter(F.col("html").rlike("(?i)<(article|main)\\b")).select("html")
-    shown = marked.orderBy(F.xxhash64("html")).limit(sample).collect()  # bounded by ``sample``
+    shown = first_rows(marked, F.xxhash64("html"), sample).collect()  # bounded by ``sample``
     weights = fit_weights([r[0] for r in shown])
 
     @F.pandas_udf(StringType())

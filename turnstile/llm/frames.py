@@ -28,6 +28,17 @@ def packed(df: DataFrame) -> Column:
     return F.struct(*[F.col(f"`{c}`") for c in df.columns])
 
 
+def first_rows(df: DataFrame, key: Column, count: int) -> DataFrame:
+    """Up to ``count`` rows with the smallest ``key``.
+
+    Finds the largest key that still belongs before it reads whole rows, so that
+    not every task sends ``count`` wide rows to be compared.
+    """
+    keyed = df.select(packed(df).alias("row"), key.alias("key"))
+    last = keyed.select("key").orderBy("key").limit(count).agg(F.max("key")).first()[0]
+    return keyed.filter(F.col("key") <= F.lit(last)).limit(count).select("row.*")
+
+
 def rank_in_group(df: DataFrame, group: str, key: str, rows: int) -> DataFrame:
     """Add ``rank``: the 0-based place of each row in its ``group`` by ``key``.
 

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnstile.llm.frames import first_rows
 from turnstile.llm.vectors import best_of_each, matrix, top_rows, usable
 
 BLOCK_VECTORS = 2048
@@ -56,7 +57,7 @@ def highest_products(df: DataFrame, is_query: Column, k: int) -> DataFrame:
     df = df.withColumn("length", F.sqrt(length))
     width, rows = df.agg(F.coalesce(F.max(F.size("vector")), F.lit(0)), F.count(F.lit(1))).first()
     width = max(1, width)
-    top = df.orderBy(F.desc("length"), "vec_id").limit(LONGEST).toPandas()  # bounded by LONGEST
+    top = first_rows(df, -F.col("length"), LONGEST).toPandas()  # bounded by LONGEST
     first_ids, first = top["vec_id"].to_numpy(np.int64), matrix(top["vector"], width, np.int64)
     turn = np.linalg.svd(first.T @ first.astype(np.float64))[0]
     lanes = max(1, rows // (16 * BLOCK_VECTORS))

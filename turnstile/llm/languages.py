@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from turnstile.llm.frames import packed, settle
+from turnstile.llm.frames import first_rows, packed, settle
 from turnstile.llm.url_rules import url_host
 
 SAMPLE_TEXTS = 500  # of each language, to fit the letter model on
@@ -60,9 +60,10 @@ class LetterModel:
 
 def fit_letters(labelled: DataFrame, sample: int = SAMPLE_TEXTS) -> LetterModel:
     """Fit on up to ``sample`` texts of each language (columns ``text``, ``language``)."""
-    labelled = labelled.filter("language <> '' and text <> ''").select("language", "text", F.xxhash64("text").alias("mixed"))
+    labelled = labelled.filter("language <> '' and text <> ''").select("language", "text")
     languages = [r[0] for r in labelled.select("language").distinct().orderBy("language").limit(256).collect()]
-    texts = {x: [r[0] for r in labelled.filter(F.col("language") == x).orderBy("mixed").limit(sample).select("text").collect()] for x in languages}
+    of = {x: first_rows(labelled.filter(F.col("language") == x), F.xxhash64("text"), sample) for x in languages}
+    texts = {x: [r["text"] for r in rows.collect()] for x, rows in of.items()}  # ``sample`` rows each
     counts = np.stack([np.bincount(np.concatenate([triples(t) for t in texts[x]]), minlength=TRIPLES) for x in languages] or [np.ones(TRIPLES)])
     logs = np.log((counts + 0.05) / (counts.sum(axis=1, keepdims=True) + 0.05 * TRIPLES)).T
     means = [logs[found, i].mean() for i, x in enumerate(languages) for t in texts[x] if len(found := triples(t)) >= 20]

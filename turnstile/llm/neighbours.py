@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnstile.llm.frames import first_rows
 from turnstile.llm.vectors import best_of_each, matrix, top_rows, usable
 
 SAMPLE = 32_768  # vectors that the centroids are fitted on
@@ -106,7 +107,7 @@ def nearest_neighbours(df: DataFrame, is_query: Column, k: int) -> DataFrame:
     nonzero = F.exists("vector", lambda x: x != 0)
     df = df.filter(F.col("vec_id").isNotNull() & usable(F.col("vector")) & nonzero).select("vec_id", "vector")
     width, rows = df.agg(F.coalesce(F.max(F.size("vector")), F.lit(1)), F.count(F.lit(1))).first()
-    sample = df.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()  # bounded by SAMPLE
+    sample = first_rows(df, F.xxhash64("vec_id"), SAMPLE).toPandas()  # bounded by SAMPLE
     fitted = unit(matrix(sample["vector"], width, np.float64)) if rows else np.eye(1, width)
     centroids = fit_centroids(fitted, max(1, min(MOST_LISTS, rows // LIST_VECTORS)))
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,8 +28,12 @@ from turnstile.llm.frames import packed
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-KEPT_STRETCHES = 600_000
-BATCH_CHARS = 2_000_000
+KEPT_STRETCHES = 400_000
+BATCH_CHARS = 1_000_000
+KEPT_PAIRS = 1_000_000
+PAIR_BITS = 21
+MIXER = np.uint64(0x9E3779B97F4A7C15)  # an odd number with mixed bits
+LETTERS = "A-Za-zÀ-ɏ"
 
 
 class SubwordModel:
@@ -57,7 +62,15 @@ class SubwordModel:
         for i, p in enumerate(self.pieces):
             self.letters[i, : len(p)] = [ord(c) for c in p]
         self.lengths = np.array([len(p) for p in self.pieces])
-        self.pairs, self.apart = np.array([2**62]), np.array([False])  # ends every search
+        # Answers for pairs of pieces, by a hash of the pair; a newer pair may take the slot.
+        self.pairs, self.apart = np.full(2**PAIR_BITS, -1, dtype=np.int64), np.zeros(2**PAIR_BITS, dtype=bool)
+        self.tried: dict[int, bool] = {}
+        # Marks that no piece has after a letter: a word can be cut before them.
+        joined = {b for p in self.pieces for a, b in zip(p, p[1:], strict=False) if re.match(f"[{LETTERS}]", a)}
+        marks = re.escape("".join(c for c in string.punctuation if c not in joined) or SPACE)
+        self.cut = re.compile(
+            rf"[\t\n]|{SPACE}*[{LETTERS}]+(?=[{marks}])|{SPACE}*[^{SPACE}\t\n]+|{SPACE}+"
+        ).findall
         self.known: dict[str, int] = {}
         self.starts, self.tokens = np.zeros(1, dtype=np.int64), np.zeros(0, dtype=np.int32)
 
@@ -76,31 +89,41 @@ class SubwordModel:
     def stay_apart(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Whether two pieces in a row stay two pieces when merged together."""
         codes = before * self.size + after
-        place = np.searchsorted(self.pairs, codes)
-        new = np.unique(codes[self.pairs[place] != codes])
-        if len(new):
-            found = []
-            for code in new.tolist():
-                a, b = self.text_of[code // self.size], self.text_of[code % self.size]
-                found.append(self.merge(a + b) == [a, b])
-            pairs = np.concatenate([self.pairs, new])
-            order = np.argsort(pairs)
-            self.pairs, self.apart = pairs[order], np.concatenate([self.apart, found])[order]
-            place = np.searchsorted(self.pairs, codes)
-        return self.apart[place]
+        slots = (codes.astype(np.uint64) * MIXER) >> np.uint64(64 - PAIR_BITS)
+        apart, new = self.apart[slots], self.pairs[slots] != codes
+        if new.any():
+            asked = np.unique(codes[new])
+            for code in asked.tolist():
+                if code not in self.tried:
+                    a, b = self.text_of[code // self.size], self.text_of[code % self.size]
+                    self.tried[code] = self.merge(a + b) == [a, b]
+            found = np.fromiter(map(self.tried.__getitem__, asked.tolist()), bool, len(asked))
+            place = np.searchsorted(asked, codes[new])
+            apart[new] = found[place]
+            self.pairs[slots[new]], self.apart[slots[new]] = codes[new], found[place]
+            if len(self.tried) > KEPT_PAIRS:
+                self.tried = {}
+        return apart
 
     def suffixes(self, text: np.ndarray) -> np.ndarray:
         """Positions of ``text`` ordered by what follows, as far as a piece can reach."""
-        rank, reach = text, 1
-        while True:
-            ahead = np.concatenate([rank[reach:] + 1, np.zeros(min(reach, len(rank)), dtype=np.int64)])
-            key = rank * (int(rank.max()) + 2) + ahead
-            order = np.argsort(key)
+        letters = np.zeros(int(text.max()) + 2, dtype=np.int64)
+        letters[text] = 1
+        letters = np.cumsum(letters)
+        bits = int(letters[-1]).bit_length()
+        # As many letters as fit into one number make the first rank.
+        reach, rank = 1, letters[text]
+        while 2 * reach * bits < 63 and reach < self.letters.shape[1]:
+            rank = (rank << (reach * bits)) | np.concatenate([rank[reach:], np.zeros(min(reach, len(rank)), dtype=np.int64)])
             reach *= 2
+        while True:
+            order = np.argsort(rank)
             if reach >= self.letters.shape[1]:
                 return order
-            rank = np.empty_like(rank)
-            rank[order] = np.concatenate([[0], np.cumsum(np.diff(key[order]) > 0)])
+            dense = np.empty_like(rank)
+            dense[order] = np.concatenate([[1], 1 + np.cumsum(np.diff(rank[order]) > 0)])
+            ahead = np.concatenate([dense[reach:], np.zeros(min(reach, len(rank)), dtype=np.int64)])
+            rank, reach = dense * (len(text) + 1) + ahead, 2 * reach
 
     def occurrences(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every (position, piece) where a piece occurs in ``text``."""
@@ -182,8 +205,7 @@ class SubwordModel:
         """Token ids of each text, the same as the model's own encoder gives."""
         if len(self.known) > KEPT_STRETCHES:
             self.known, self.starts, self.tokens = {}, np.zeros(1, dtype=np.int64), np.zeros(0, dtype=np.int32)
-        cut = re.compile(rf"[\t\n]|{SPACE}*[^{SPACE}\t\n]+|{SPACE}+").findall
-        parts = [cut(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        parts = [self.cut(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         new = [s for s in dict.fromkeys(s for p in parts for s in p) if s not in self.known]
         if new:
             self.encode_stretches(new)
