@@ -16,20 +16,23 @@ import re
 import string
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
 from turnstile.llm.frames import packed
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 KEPT_STRETCHES = 400_000
-BATCH_CHARS = 1_000_000
+BATCH_CHARS = 3_000_000
 KEPT_PAIRS = 1_000_000
 PAIR_BITS = 21
 MIXER = np.uint64(0x9E3779B97F4A7C15)  # an odd number with mixed bits
@@ -45,11 +48,13 @@ class SubwordModel:
         special = lambda i: model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i)
         self.scores = {model.id_to_piece(i): model.get_score(i) for i in range(size) if not special(i)}
         self.bytes = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], dtype=np.int32)
-        self.spelled = [
+        spelled = [
             bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
             else b"" if special(i) else model.id_to_piece(i).replace(SPACE, " ").encode()
             for i in range(size)
         ]
+        self.letters_of_tokens = np.frombuffer(b"".join(spelled), dtype=np.uint8)
+        self.spelled = np.concatenate([[0], np.cumsum([len(x) for x in spelled])])
         if any(SPACE in p.lstrip(SPACE) or re.search(r"[ \t\n]", p) for p in self.scores):
             raise ValueError("pieces reach across spaces; this model cannot be cut at them")
         # Pieces that merging never builds cannot occur.
@@ -201,26 +206,35 @@ class SubwordModel:
         self.known.update(zip(stretches, range(len(self.known), len(self.known) + len(stretches)), strict=True))
         self.starts, self.tokens = np.concatenate([self.starts, ends]), np.concatenate([self.tokens, tokens.astype(np.int32)])
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text, the same as the model's own encoder gives."""
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts in a row and where each text's begin, with the end.
+
+        They are the same as the model's own encoder gives.
+        """
         if len(self.known) > KEPT_STRETCHES:
             self.known, self.starts, self.tokens = {}, np.zeros(1, dtype=np.int64), np.zeros(0, dtype=np.int32)
         parts = [self.cut(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        new = [s for s in dict.fromkeys(s for p in parts for s in p) if s not in self.known]
+        new = set(chain.from_iterable(parts)).difference(self.known)
         if new:
-            self.encode_stretches(new)
-        out = []
-        for p in parts:
-            which = np.fromiter(map(self.known.__getitem__, p), np.int64, len(p))
-            first, counts = self.starts[which], self.starts[which + 1] - self.starts[which]
-            within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            out.append(self.tokens[np.repeat(first, counts) + within])
-        return out
+            self.encode_stretches(list(new))
+        counts = np.fromiter(map(len, parts), np.int64, len(parts))
+        which = np.fromiter(map(self.known.__getitem__, chain.from_iterable(parts)), np.int64, counts.sum())
+        tokens, ends = gather(self.tokens, self.starts, which)
+        return tokens, ends[np.concatenate([[0], np.cumsum(counts)])]
+
+    def decode(self, tokens: np.ndarray, starts: np.ndarray) -> list[str]:
+        """The texts that the tokens spell, without the space put before each."""
+        letters, ends = gather(self.letters_of_tokens, self.spelled, tokens)
+        whole, cuts = letters.tobytes(), ends[starts].tolist()
+        texts = (whole[a:b].decode("utf-8", "replace") for a, b in pairwise(cuts))
+        return [t[1:] if t.startswith(" ") else t for t in texts]
+
 
-    def decode(self, tokens: np.ndarray) -> str:
-        """The text that the tokens spell, without the space put before it."""
-        spelled = b"".join(map(self.spelled.__getitem__, tokens.tolist())).decode("utf-8", "replace")
-        return spelled[1:] if spelled.startswith(" ") else spelled
+def gather(values: np.ndarray, starts: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches ``which`` of ``values`` in a row, and the place where each begins, with the end."""
+    first, counts = starts[which], starts[which + 1] - starts[which]
+    ends = np.concatenate([[0], np.cumsum(counts)])
+    return values[np.repeat(first - ends[:-1], counts) + np.arange(ends[-1])], ends
 
 
 @lru_cache(maxsize=2)
@@ -228,41 +242,44 @@ def load_model(name: str) -> SubwordModel:
     return SubwordModel(SparkFiles.get(name))
 
 
+def parts_of_size(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
+    """Consecutive parts of about BATCH_CHARS letters, so that memory stays bounded."""
+    sizes = pc.cumulative_sum(pc.fill_null(pc.utf8_length(batch["text"]), 0).cast("int64")).to_numpy()
+    at = 0
+    while at < len(sizes):
+        end = int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + BATCH_CHARS)) + 1
+        part = batch.slice(at, end - at)
+        yield part, part["text"].to_pylist()
+        at = end
+
+
 def encode_texts(df: DataFrame, model_path: str) -> DataFrame:
     """``df`` in a struct ``row``, with ``tokens``, ``n_tokens`` and ``round_trip``.
 
-    ``df`` has a column ``text``. ``round_trip`` tells whether the decoded tokens
-    give the text again; it is false only for texts that hold the model's own space
-    mark. A null text has null tokens, an empty one has none. Texts of any length
-    are encoded whole. The model file is sent to the executors.
+    ``df`` has a column ``text``, which ``row`` leaves out. ``round_trip`` tells
+    whether the decoded tokens give the text again; it is false only for texts that
+    hold the model's own space mark. A null text has null tokens, an empty one has
+    none. Texts of any length are encoded whole. The model file is sent to the
+    executors.
     """
     df.sparkSession.sparkContext.addFile(model_path)
     name = model_path.rstrip("/").split("/")[-1]
 
-    @F.pandas_udf("tokens array<int>, round_trip boolean")
-    def encoded(texts: pd.Series) -> pd.DataFrame:
-        model, tokens, trips = load_model(name), [], []
-        for part in parts_of_size(texts):
-            found = model.encode(["" if t is None else t for t in part])
-            tokens += [None if t is None else x for t, x in zip(part, found, strict=True)]
-            trips += [None if t is None else model.decode(x) == t for t, x in zip(part, found, strict=True)]
-        return pd.DataFrame({"tokens": pd.Series(tokens, dtype=object), "round_trip": pd.Series(trips, dtype=object)})
-
-    out = df.select(packed(df).alias("row"), encoded("text").alias("found"))
-    return out.select("row", "found.tokens", F.size("found.tokens").alias("n_tokens"), "found.round_trip")
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = load_model(name)
+        for batch in batches:
+            for part, texts in parts_of_size(batch):
+                missing = np.array([t is None for t in texts])
+                tokens, starts = model.encode([t or "" for t in texts])
+                same = [a == (b or "") for a, b in zip(model.decode(tokens, starts), texts, strict=True)]
+                lists = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(tokens), mask=pa.array(missing))
+                trips = pa.array(same, mask=missing)
+                yield pa.RecordBatch.from_arrays([part["row"], lists, trips], ["row", "tokens", "round_trip"])
 
-
-def parts_of_size(texts: pd.Series) -> Iterator[list[str | None]]:
-    """Consecutive parts of about BATCH_CHARS letters, so that memory stays bounded."""
-    part, size = [], 0
-    for text in texts:
-        part.append(text)
-        size += len(text or "")
-        if size >= BATCH_CHARS:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
+    rows = df.select(packed(df.drop("text")).alias("row"), "text")
+    fields = [StructField("tokens", ArrayType(IntegerType())), StructField("round_trip", BooleanType())]
+    out = rows.mapInArrow(encode, StructType([rows.schema["row"], *fields]))
+    return out.select("row", "tokens", F.when(F.col("tokens").isNotNull(), F.size("tokens")).alias("n_tokens"), "round_trip")
 
 
 def encoded_documents(df: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
