@@ -31,8 +31,8 @@ from turnstile.llm.frames import packed
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-KEPT_STRETCHES = 400_000
-BATCH_CHARS = 3_000_000
+KEPT_STRETCHES = 250_000
+BATCH_CHARS = 1_000_000
 KEPT_PAIRS = 1_000_000
 PAIR_BITS = 21
 MIXER = np.uint64(0x9E3779B97F4A7C15)  # an odd number with mixed bits
