@@ -15,7 +15,6 @@ import os
 import re
 import string
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -237,11 +236,6 @@ def gather(values: np.ndarray, starts: np.ndarray, which: np.ndarray) -> tuple[n
     return values[np.repeat(first - ends[:-1], counts) + np.arange(ends[-1])], ends
 
 
-@lru_cache(maxsize=2)
-def load_model(name: str) -> SubwordModel:
-    return SubwordModel(SparkFiles.get(name))
-
-
 def parts_of_size(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
     """Consecutive parts of about BATCH_CHARS letters, so that memory stays bounded."""
     sizes = pc.cumulative_sum(pc.fill_null(pc.utf8_length(batch["text"]), 0).cast("int64")).to_numpy()
@@ -266,7 +260,7 @@ def encode_texts(df: DataFrame, model_path: str) -> DataFrame:
     name = model_path.rstrip("/").split("/")[-1]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = load_model(name)
+        model = SubwordModel(SparkFiles.get(name))  # its memory goes with the task
         for batch in batches:
             for part, texts in parts_of_size(batch):
                 missing = np.array([t is None for t in texts])
