@@ -19,7 +19,7 @@ import pyarrow.parquet as pq
 from turnstile.domains import Domain
 
 TIME_RE = re.compile(
-    r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2}):(\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})?)?$", re.ASCII
+    r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2}):(\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})?)?\Z", re.ASCII
 )
 UTC = dt.timezone.utc
 

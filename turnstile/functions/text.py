@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def decode_utf8(col: Column | str) -> Column:
@@ -25,3 +26,17 @@ def tidy_text(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     return F.initcap(F.trim(c))
+
+
+def json_object(text: Column, kind: str | T.DataType) -> Column:
+    """``text`` as one JSON object of type ``kind``; null for anything else.
+
+    Read as the only element of an array, so that text after the object counts as
+    an error. Quotes must be double.
+    """
+    wrapped = F.array(F.from_json(F.concat(F.lit("["), text, F.lit("]")), array_of(kind), {"allowSingleQuotes": "false"}))
+    return F.get(F.transform(wrapped, lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0)))), F.lit(0))
+
+
+def array_of(kind: str | T.DataType) -> str | T.DataType:
+    return f"array<{kind}>" if isinstance(kind, str) else T.ArrayType(kind)

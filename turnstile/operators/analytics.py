@@ -197,9 +197,10 @@ def approx_distinct_users(silver: DataFrame, item: str, user: str, lg_config_k:
     values it keeps exact hash coupons, above that its relative standard
     error is about ``1.04 / sqrt(2 ** lg_config_k)`` (0.8% at the default).
     Sketches combine map-side and can be stored and merged later, so no
-    shuffle of (item, user) pairs is needed.
+    shuffle of (item, user) pairs is needed. Sketches skip empty text, so each
+    value gets a mark in front.
     """
-    est = F.hll_sketch_estimate(F.hll_sketch_agg(user, lg_config_k))
+    est = F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), user), lg_config_k))
     return (
         silver.groupBy(item)
         .agg(est.alias("_est"), F.count(F.lit(1)).alias("bookings"))

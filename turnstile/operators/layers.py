@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from turnstile.domains import Domain
 from turnstile.functions import decode_utf8, parse_payload_time, tidy_text, utc_date, utc_hour
+from turnstile.functions.text import json_object
 
 LANDING_SCHEMA = T.StructType(
     [
@@ -91,9 +92,18 @@ def parse_payload(value: Column, domain: Domain) -> Column:
     Field names are case-sensitive and extra fields are ignored. A field that
     is absent, null or of the wrong JSON type (a number given as text, a
     fraction, beyond 32 bits) is null; text that is not a JSON object gives a
-    struct of nulls.
+    struct of nulls. Text fields come as variants, for :func:`payload_text`.
     """
-    return F.from_json(value, payload_schema(domain))
+    strict = T.StructType(
+        [T.StructField(f.name, T.VariantType() if f.dataType == T.StringType() else f.dataType) for f in payload_schema(domain)]
+    )
+    return json_object(value, strict)
+
+
+def payload_text(field: str) -> Column:
+    """A payload text field; null unless the message gave it as a JSON string."""
+    value = F.col(field)
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
 
 
 def _bronze(landing: DataFrame, domain: Domain, stamp: Column | None, keep_value: bool) -> DataFrame:
@@ -112,6 +122,7 @@ def _bronze(landing: DataFrame, domain: Domain, stamp: Column | None, keep_value
         *raw,
         F.inline(F.array(parse_payload(F.col("value"), domain))),
     )
+    texts = {f.name for f in payload_schema(domain) if f.dataType == T.StringType()}
     return parsed.select(
         "key",
         "topic",
@@ -119,8 +130,8 @@ def _bronze(landing: DataFrame, domain: Domain, stamp: Column | None, keep_value
         "offset",
         "kafka_timestamp",
         *raw,
-        *domain.fields[:6],
-        parse_payload_time(F.col("timestamp")).alias(domain.time_col),
+        *[payload_text(f).alias(f) if f in texts else F.col(f) for f in domain.fields[:6]],
+        parse_payload_time(payload_text("timestamp")).alias(domain.time_col),
         stamp.alias("ingested_at"),
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from turnstile.domains import TOPIC_LABELS, UNKNOWN_TOPIC_LABEL
 from turnstile.functions import decode_utf8, hour_window_start
+from turnstile.functions.text import json_object
 from turnstile.functions.times import MICROS_PER_HOUR
 
 
@@ -32,7 +33,7 @@ def route_topics(logs: DataFrame) -> DataFrame:
         value.alias("value"),
         label.alias("label"),
         (label != F.lit(UNKNOWN_TOPIC_LABEL)).alias("is_known"),
-        F.coalesce(F.json_object_keys(value).isNotNull(), F.lit(False)).alias("is_object"),
+        F.coalesce(json_object(value, "map<string,variant>").isNotNull(), F.lit(False)).alias("is_object"),
     )
 
 
@@ -176,13 +177,19 @@ def payload_field_census(logs: DataFrame) -> DataFrame:
     """Top-level JSON field names per topic, how many messages hold each, and
     the JSON types seen. Only values that parse as a JSON object count."""
     fields = logs.select(
-        "topic", F.explode(F.from_json(decode_utf8("value"), "map<string,variant>")).alias("field", "v")
+        "topic", F.map_entries(json_object(decode_utf8("value"), "map<string,variant>")).alias("entries")
     )
-    typed = fields.select("topic", "field", F.expr("schema_of_variant(v)").alias("t")).select(
-        "topic", "field", F.expr(JSON_TYPE_OF_VARIANT).alias("json_type")
+    # A name that a message repeats counts once, with the types of all its values.
+    types_of = lambda name: F.transform(
+        F.filter("entries", lambda e: e["key"] == name), lambda e: F.schema_of_variant(e["value"])
     )
+    names = F.array_distinct(F.transform("entries", lambda e: e["key"]))
+    held = fields.select("topic", F.explode(F.transform(names, lambda n: F.struct(n.alias("field"), types_of(n).alias("ts")))).alias("one"))
+    counted = held.groupBy("topic", "one.field", "one.ts").agg(F.count(F.lit(1)).alias("messages"))
+    typed = counted.select("topic", "field", "messages", F.expr(f"transform(ts, t -> {JSON_TYPE_OF_VARIANT})").alias("types"))
     return typed.groupBy("topic", "field").agg(
-        F.count(F.lit(1)).alias("messages"), F.array_sort(F.collect_set("json_type")).alias("json_types")
+        F.sum("messages").alias("messages"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("types")))).alias("json_types"),
     )
 
 

@@ -32,12 +32,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def has_entries(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` is a folder holding at least one file or folder."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True for a folder on whatever storage ``path`` names."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def has_entries(spark: SparkSession, path: str, besides: str = "") -> bool:
+    """True when ``path`` is a folder holding at least one file or folder ``besides`` the named one."""
     fs, p = _fs_path(spark, path)
     if not fs.exists(p):
         return False
-    return len(fs.listStatus(p)) > 0
+    return any(entry.getPath().getName() != besides for entry in fs.listStatus(p))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -46,17 +46,19 @@ def require_rows(spark: SparkSession, path: str, schema: T.StructType, layer: st
 
 
 def guard_fresh_checkpoint(spark: SparkSession, sink: str, checkpoint: str) -> None:
-    """Refuse a new checkpoint over a sink that already holds committed batches.
+    """Refuse a new checkpoint over a sink that already holds rows.
 
     A file sink skips batch ids it has already committed, so restarting with a
-    fresh checkpoint over an old sink would silently drop the first batches.
+    fresh checkpoint over an old sink would silently drop the first batches; and
+    its commit log would hide files that a batch job wrote there. A checkpoint
+    that has planned a batch is not new, even if that batch never finished.
     Replays must go into a new root instead.
     """
-    if P.has_entries(spark, P.join(checkpoint, "commits")):
+    if P.has_entries(spark, P.join(checkpoint, "offsets")):
         return
-    if P.has_entries(spark, P.join(sink, "_spark_metadata")):
+    if P.has_entries(spark, P.join(sink, "_spark_metadata")) or P.has_entries(spark, sink, besides="_spark_metadata"):
         raise SinkConflict(
-            f"sink {sink} already holds committed batches but checkpoint {checkpoint} is new; "
+            f"sink {sink} already holds rows but checkpoint {checkpoint} is new; "
             "replay into a new root instead"
         )
 

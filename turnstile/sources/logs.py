@@ -13,6 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from turnstile.paths import is_folder
+
 RAW_LOG_SCHEMA = T.StructType(
     [
         T.StructField("key", T.BinaryType()),
@@ -60,7 +62,7 @@ def stream_log(spark: SparkSession, path: str, max_files_per_trigger: int | None
     reader = spark.readStream.schema(RAW_LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if path.endswith(".parquet") and not is_folder(spark, path):
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)

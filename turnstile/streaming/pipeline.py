@@ -129,7 +129,7 @@ def run_layers(
     log_path: str,
     root: str,
     max_files_per_trigger: int | None = None,
-    timeout_s: float | None = 600,
+    timeout_s: float | None = None,
 ) -> dict[str, int]:
     """Bounded run of landing, bronze, silver and rejects: drain, then stop.
 
@@ -276,7 +276,7 @@ def start_gold(
     r = P.PipelineRoot(root, domain.name)
     require_rows(spark, r.layer("silver"), silver_schema(domain), "silver")
     checkpoint = r.checkpoint(f"gold_{mode}")
-    if not P.has_entries(spark, P.join(checkpoint, "commits")) and P.has_entries(spark, r.gold_state()) and mode == CUMULATIVE:
+    if not P.has_entries(spark, P.join(checkpoint, "offsets")) and P.has_entries(spark, r.gold_state()) and mode == CUMULATIVE:
         raise SinkConflict(f"gold state under {r.gold_state()} exists but checkpoint {checkpoint} is new")
     handler = (cumulative_gold_writer if mode == CUMULATIVE else latest_batch_gold_writer)(spark, domain, root)
     stream = stream_layer(spark, r.layer("silver"), silver_schema(domain), max_files_per_trigger)
@@ -298,7 +298,7 @@ def run_gold(
     root: str,
     mode: str = CUMULATIVE,
     max_files_per_trigger: int | None = None,
-    timeout_s: float | None = 600,
+    timeout_s: float | None = None,
 ) -> dict[str, DataFrame]:
     """Bounded gold run; returns the stored gold tables in report order."""
     _finish(start_gold(spark, domain, root, mode, available_now=True, max_files_per_trigger=max_files_per_trigger), timeout_s)

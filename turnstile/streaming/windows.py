@@ -38,7 +38,7 @@ def run_late_event_windows(
     root: str,
     delay: str = "1 hour",
     max_files_per_trigger: int | None = 1,
-    timeout_s: float = 600,
+    timeout_s: float | None = None,
 ) -> DataFrame:
     """Bounded run over a pipeline root's silver table; returns the stored windows."""
     r = P.PipelineRoot(root, domain.name)
@@ -54,7 +54,8 @@ def run_late_event_windows(
         .trigger(availableNow=True)
         .start()
     )
-    if query.awaitTermination(timeout_s) is False:
+    finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
+    if finished is False:
         query.stop()
         raise TimeoutError("late event windows did not drain")
     if query.exception() is not None:
