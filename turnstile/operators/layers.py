@@ -92,18 +92,21 @@ def parse_payload(value: Column, domain: Domain) -> Column:
     Field names are case-sensitive and extra fields are ignored. A field that
     is absent, null or of the wrong JSON type (a number given as text, a
     fraction, beyond 32 bits) is null; text that is not a JSON object gives a
-    struct of nulls. Text fields come as variants, for :func:`payload_text`.
+    struct of nulls.
     """
     strict = T.StructType(
         [T.StructField(f.name, T.VariantType() if f.dataType == T.StringType() else f.dataType) for f in payload_schema(domain)]
     )
-    return json_object(value, strict)
+    texts = {f.name for f in strict if f.dataType == T.VariantType()}
 
+    def text(found: Column) -> Column:
+        return F.when(F.schema_of_variant(found) == "STRING", F.variant_get(found, "$", "string"))
 
-def payload_text(field: str) -> Column:
-    """A payload text field; null unless the message gave it as a JSON string."""
-    value = F.col(field)
-    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+    def typed(found: Column) -> Column:
+        return F.struct(*[(text(found[n]) if n in texts else found[n]).alias(n) for n in strict.names])
+
+    # The lambda sees the parsed message as a value, so it is parsed once.
+    return F.get(F.transform(F.array(json_object(value, strict)), typed), F.lit(0))
 
 
 def _bronze(landing: DataFrame, domain: Domain, stamp: Column | None, keep_value: bool) -> DataFrame:
@@ -122,7 +125,6 @@ def _bronze(landing: DataFrame, domain: Domain, stamp: Column | None, keep_value
         *raw,
         F.inline(F.array(parse_payload(F.col("value"), domain))),
     )
-    texts = {f.name for f in payload_schema(domain) if f.dataType == T.StringType()}
     return parsed.select(
         "key",
         "topic",
@@ -130,8 +132,8 @@ def _bronze(landing: DataFrame, domain: Domain, stamp: Column | None, keep_value
         "offset",
         "kafka_timestamp",
         *raw,
-        *[payload_text(f).alias(f) if f in texts else F.col(f) for f in domain.fields[:6]],
-        parse_payload_time(payload_text("timestamp")).alias(domain.time_col),
+        *domain.fields[:6],
+        parse_payload_time(F.col("timestamp")).alias(domain.time_col),
         stamp.alias("ingested_at"),
     )
 
