@@ -104,5 +104,5 @@ def highest_products(df: DataFrame, is_query: Column, k: int) -> DataFrame:
 def embedding_products(spark: SparkSession, sf_dir: str, k: int = 5) -> DataFrame:
     """The highest products of every 50th embedding, in whole steps of 1/256."""
     table = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
-    steps = F.transform("embedding", lambda x: F.when(usable(F.col("embedding")), F.floor(x.cast("double") * 256)))
+    steps = F.when(usable(F.col("embedding")), F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)))
     return highest_products(table.select("vec_id", steps.alias("vector")), F.col("vec_id") % 50 == 0, k)
