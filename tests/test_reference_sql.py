@@ -45,6 +45,7 @@ CASES = {
     "ipl_fixture_revenue": (analytics.ipl_fixture_revenue, analytics.IPL_FIXTURE_REVENUE_SQL),
     "movies_weighted_ticket_price": (analytics.movies_weighted_ticket_price, analytics.MOVIES_WEIGHTED_TICKET_PRICE_SQL),
     "movies_hourly_revenue_windows": (analytics.movies_hourly_revenue_windows, analytics.MOVIES_HOURLY_REVENUE_WINDOWS_SQL),
+    "movies_customer_retention": (analytics.movies_customer_retention, analytics.MOVIES_CUSTOMER_RETENTION_SQL),
     "weekday_hour_heatmap": (analytics.weekday_hour_heatmap, analytics.WEEKDAY_HOUR_HEATMAP_SQL),
     "movies_bookings_upsert": (analytics.movies_bookings_upsert, analytics.MOVIES_BOOKINGS_UPSERT_SQL),
     "movies_distinct_users_per_movie": (analytics.movies_distinct_users_per_movie, analytics.MOVIES_DISTINCT_USERS_PER_MOVIE_SQL),
@@ -52,6 +53,7 @@ CASES = {
     "route_topics": (monitoring.route_topics, monitoring.ROUTE_TOPICS_SQL),
     "offset_report": (monitoring.offset_report, monitoring.OFFSET_REPORT_SQL),
     "commit_regressions": (monitoring.commit_regressions, monitoring.COMMIT_REGRESSIONS_SQL),
+    "commit_lag_over_time": (monitoring.commit_lag_over_time, monitoring.COMMIT_LAG_OVER_TIME_SQL),
     "duplicate_deliveries": (monitoring.duplicate_deliveries, monitoring.DUPLICATE_DELIVERIES_SQL),
     "ingest_rate_per_hour": (monitoring.ingest_rate_per_hour, monitoring.INGEST_RATE_PER_HOUR_SQL),
     "partition_skew": (monitoring.partition_skew, monitoring.PARTITION_SKEW_SQL),

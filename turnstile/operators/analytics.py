@@ -239,3 +239,18 @@ def delay_histogram(sales: DataFrame) -> DataFrame:
     )
     total = F.sum("rows").over(Window.partitionBy("domain"))
     return counts.select("domain", "bucket", "rows", (F.col("rows") / total).alias("share"))
+
+
+def retention(silver: DataFrame, domain: Domain, customer: str) -> DataFrame:
+    """Customers who buy again, per UTC month of their first sale and month since.
+
+    Each customer is reduced to a set of calendar months before the shuffle, so
+    a customer with very many sales costs no more than one with few.
+    """
+    month = F.trunc(utc_date(domain.time_col), "month")
+    months = silver.filter(F.col(domain.time_col).isNotNull()).groupBy(customer).agg(F.collect_set(month).alias("months"))
+    active = months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    counts = active.groupBy("cohort_month", since.cast("int").alias("months_since")).agg(F.count(F.lit(1)).alias("customers"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_size", size).withColumn("share", F.col("customers") / F.col("cohort_size"))

@@ -97,6 +97,43 @@ def commit_regressions(commits: DataFrame) -> DataFrame:
     )
 
 
+def commit_lag(logs: DataFrame, commits: DataFrame) -> DataFrame:
+    """How far each consumer group was behind the log at every commit.
+
+    Of several offsets committed at one time the largest counts. The log end is
+    taken from the messages up to the commit's time. Messages and commits are
+    ordered within hourly buckets in parallel; the log end before a bucket comes
+    from the much smaller table of bucket maxima.
+    """
+    partition = ["topic", "partition"]
+    rows = commits.groupBy("group_id", *partition, F.col("commit_time").alias("_at")).agg(
+        F.max("committed_offset").alias("committed_offset")
+    )
+    rows = rows.withColumn("_is_commit", F.lit(True)).unionByName(
+        logs.select(*partition, F.col("timestamp").alias("_at"), "offset", F.lit(False).alias("_is_commit")),
+        allowMissingColumns=True,
+    )
+    rows = rows.withColumn("_bucket", F.floor(F.unix_micros("_at") / F.lit(MICROS_PER_HOUR)).cast("long"))
+    tops = rows.groupBy(*partition, "_bucket").agg(F.max("offset").alias("_top"))
+    before = Window.partitionBy(*partition).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = tops.select(*partition, "_bucket", F.max("_top").over(before).alias("_carry"))
+
+    up_to_now = Window.partitionBy(*partition, "_bucket").orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("_seen", F.max("offset").over(up_to_now)).filter("_is_commit")
+    return (
+        rows.join(carried, [*partition, "_bucket"])
+        .withColumn("log_end_offset", F.coalesce(F.greatest("_seen", "_carry") + 1, F.lit(0)).cast("long"))
+        .select(
+            "group_id",
+            *partition,
+            F.col("_at").alias("commit_time"),
+            "committed_offset",
+            "log_end_offset",
+            (F.col("log_end_offset") - F.col("committed_offset")).alias("lag"),
+        )
+    )
+
+
 def duplicate_deliveries(logs: DataFrame, silver_ids: DataFrame) -> DataFrame:
     """Per topic: messages, null values, distinct values (exact bytes), repeats,
     and extra copies of ids among kept rows (``silver_ids``: topic, id)."""

@@ -63,6 +63,11 @@ def movies_hourly_revenue_windows(spark: SparkSession, data_dir: str) -> DataFra
     return A.hourly_windows(silver_of(spark, data_dir, MOVIES), MOVIES)
 
 
+def movies_customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cinema customers who book again, per month of first booking and month since."""
+    return A.retention(silver_of(spark, data_dir, MOVIES), MOVIES, "user")
+
+
 def weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and revenue per domain, weekday and hour of payload time."""
     return A.weekday_hour(_all_sales(spark, data_dir))
@@ -156,6 +161,17 @@ MOVIES_HOURLY_REVENUE_WINDOWS_SQL = S.with_layers(
     "CAST(sum(total_amount) AS BIGINT) AS revenue, CAST(sum(seats) AS BIGINT) AS seats "
     "FROM movies_silver WHERE booking_timestamp IS NOT NULL GROUP BY ALL",
 )
+MOVIES_CUSTOMER_RETENTION_SQL = S.with_layers(
+    (MOVIES,),
+    "SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since, "
+    "count(DISTINCT user) AS customers, any_value(cohort_size) AS cohort_size, "
+    "count(DISTINCT user) / any_value(cohort_size) AS share FROM ("
+    "SELECT s.user, CAST(date_trunc('month', booking_timestamp) AS DATE) AS month, cohort_month, cohort_size "
+    "FROM movies_silver s JOIN (SELECT user, cohort_month, count(*) OVER (PARTITION BY cohort_month) AS cohort_size "
+    "FROM (SELECT user, CAST(date_trunc('month', min(booking_timestamp)) AS DATE) AS cohort_month FROM movies_silver "
+    "WHERE booking_timestamp IS NOT NULL GROUP BY user)) f ON s.user = f.user "
+    "WHERE booking_timestamp IS NOT NULL) GROUP BY ALL",
+)
 WEEKDAY_HOUR_HEATMAP_SQL = S.with_all(
     "SELECT domain, CAST(isodow(payload_time) AS INTEGER) AS weekday, CAST(hour(payload_time) AS INTEGER) AS hour, "
     "count(*) AS rows, CAST(sum(revenue) AS BIGINT) AS revenue FROM sales WHERE payload_time IS NOT NULL GROUP BY ALL"

@@ -28,6 +28,11 @@ def commit_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return LG.commit_regressions(commits_of(spark, data_dir))
 
 
+def commit_lag_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consumer lag per group and partition at the time of every commit."""
+    return LG.commit_lag(all_logs(spark, data_dir), commits_of(spark, data_dir))
+
+
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redelivered messages and repeated ids per topic."""
     ids = union_all(
@@ -100,6 +105,19 @@ COMMIT_REGRESSIONS_SQL = (
     "SELECT DISTINCT group_id, topic, \"partition\", commit_time, committed_offset FROM offset_commits)) "
     "WHERE committed_offset < previous_offset"
 )
+COMMIT_LAG_OVER_TIME_SQL = (
+    'WITH messages AS (SELECT topic, "partition", "offset", "timestamp" FROM booking_log UNION ALL '
+    'SELECT topic, "partition", "offset", "timestamp" FROM match_log UNION ALL '
+    'SELECT topic, "partition", "offset", "timestamp" FROM show_log), '
+    'commits AS (SELECT group_id, topic, "partition", commit_time, max(committed_offset) AS committed_offset '
+    "FROM offset_commits GROUP BY ALL) "
+    'SELECT group_id, topic, "partition", make_timestamp(epoch_us(commit_time)) AS commit_time, committed_offset, '
+    "log_end_offset, log_end_offset - committed_offset AS lag FROM ("
+    'SELECT c.group_id, c.topic, c."partition", c.commit_time, c.committed_offset, '
+    'coalesce(max(m."offset") + 1, 0) AS log_end_offset '
+    'FROM commits c LEFT JOIN messages m ON m.topic = c.topic AND m."partition" = c."partition" '
+    'AND m."timestamp" <= c.commit_time GROUP BY c.group_id, c.topic, c."partition", c.commit_time, c.committed_offset)'
+)
 DUPLICATE_DELIVERIES_SQL = S.with_layers(
     DOMAINS,
     "SELECT l.topic, messages, null_values, distinct_values, messages - null_values - distinct_values AS repeated, "
