@@ -8,7 +8,7 @@ from tests import brute
 from turnstile.domains import DOMAINS, IPL, LIVE, MOVIES
 from turnstile.operators import analytics as A
 from turnstile.plans import analytics as Q
-from turnstile.plans import inputs
+from turnstile.plans import inputs, streams
 
 
 @pytest.fixture(scope="module")
@@ -142,8 +142,8 @@ def test_price_quantiles_rank_bounds(spark, data_dir, silvers):
 
 
 def test_upsert_latest_delivery_and_split_merges(spark, data_dir):
-    rows = Q.movies_upsert_rows(spark, data_dir)
-    whole = Q.movies_bookings_upsert(spark, data_dir)
+    rows = Q.upsert_rows(inputs.bronze_of(spark, data_dir, MOVIES))
+    whole = streams.movies_bookings_upsert(spark, data_dir)
     best = {}
     for r in rows.collect():
         k = (r["kafka_timestamp"], r["partition"], r["offset"])
@@ -175,7 +175,7 @@ def test_messages_round_trip(spark, data_dir):
 
     for d in (MOVIES, IPL, LIVE):
         silver = inputs.silver_of(spark, data_dir, d)
-        msgs = getattr(Q, f"{d.name}_messages")(spark, data_dir)
+        msgs = getattr(streams, f"{d.name}_messages")(spark, data_dir)
         assert msgs.count() == silver.count()
         assert msgs.columns == ["topic", "key", "value"]
         back = msgs.select(parse_payload(F.col("value"), d).alias("p")).select("p.*")

@@ -47,7 +47,7 @@ CASES = {
     "movies_hourly_revenue_windows": (analytics.movies_hourly_revenue_windows, analytics.MOVIES_HOURLY_REVENUE_WINDOWS_SQL),
     "movies_customer_retention": (analytics.movies_customer_retention, analytics.MOVIES_CUSTOMER_RETENTION_SQL),
     "weekday_hour_heatmap": (analytics.weekday_hour_heatmap, analytics.WEEKDAY_HOUR_HEATMAP_SQL),
-    "movies_bookings_upsert": (analytics.movies_bookings_upsert, analytics.MOVIES_BOOKINGS_UPSERT_SQL),
+    "movies_bookings_upsert": (streams.movies_bookings_upsert, analytics.MOVIES_BOOKINGS_UPSERT_SQL),
     "movies_distinct_users_per_movie": (analytics.movies_distinct_users_per_movie, analytics.MOVIES_DISTINCT_USERS_PER_MOVIE_SQL),
     "event_delay_histogram": (analytics.event_delay_histogram, analytics.EVENT_DELAY_HISTOGRAM_SQL),
     "route_topics": (monitoring.route_topics, monitoring.ROUTE_TOPICS_SQL),

@@ -1,10 +1,10 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
 from turnstile.domains import DOMAINS
 from turnstile.plans import gold as G
-from turnstile.plans import streams
+from turnstile.plans import layers, streams
 
 
 @pytest.mark.parametrize("domain", DOMAINS, ids=lambda d: d.name)
@@ -35,9 +35,27 @@ def test_stored_layer_counts_partition_bronze(spark, data_dir):
 
 
 def test_compaction_keeps_every_row(spark, data_dir):
-    from collections import Counter
-
-    from turnstile.plans import layers
-
     got = Counter(tuple(r) for r in streams.layer_compaction(spark, data_dir).collect())
     assert got == Counter(tuple(r) for r in layers.movies_landing(spark, data_dir).collect())
+
+
+def test_inspection_describes_every_stored_table(spark, data_dir):
+    found = defaultdict(list)
+    for r in streams.layer_inspection(spark, data_dir).collect():
+        found[r["table_name"]].append(r)
+    assert len(found) == 21
+    assert all(len({r["rows"] for r in columns}) == 1 for columns in found.values())
+    silver = layers.movies_silver(spark, data_dir)
+    described = sorted(found["movies_silver"], key=lambda r: r["position"])
+    assert [(r["column_name"], r["data_type"]) for r in described] == silver.dtypes
+    assert next(r["nulls"] for r in described if r["column_name"] == "city") == silver.filter("city is null").count()
+
+
+def test_all_topics_reach_the_batch_gold_tables(spark, data_dir):
+    got = defaultdict(set)
+    for r in streams.all_topics_to_gold(spark, data_dir).collect():
+        got[r["gold_table"]].add((r["group_value"], r["first_total"]))
+    for d in DOMAINS:
+        for spec in d.gold:
+            table = getattr(G, f"{d.name}_{spec.name}")(spark, data_dir).collect()
+            assert got[f"{d.name}_{spec.name}"] == {(None if r[0] is None else str(r[0]), r[1]) for r in table}

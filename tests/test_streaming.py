@@ -1,4 +1,6 @@
+import os
 import tempfile
+import time
 
 import pytest
 
@@ -9,7 +11,9 @@ from turnstile.operators.gold import gold_table, ranked
 from turnstile.operators.layers import to_bronze, to_landing, to_silver
 from turnstile.sources.layers import LayerUnavailable, SinkConflict, append_layer
 from turnstile.sources.logs import stream_log
+from turnstile.sources.releases import current_release
 from turnstile.streaming import pipeline as S
+from turnstile.streaming.windows import run_late_event_windows
 
 G1 = [("Dune", 1703, 3, 233.67, 7), ("The Matrix", 500, 1, 500.0, 1), ("", 150, 1, 150.0, 1)]
 G2 = [("Pune", 1300, 3, 433.33), (None, 903, 1, 903.0), ("Goa", 150, 1, 150.0)]
@@ -95,7 +99,7 @@ def test_retried_gold_batch_changes_nothing(spark, root):
     stage(spark, topic, golden.MOVIES_PAYLOADS, 0)
     S.run_layers(spark, MOVIES, topic, root)
     silver = spark.read.parquet(P.PipelineRoot(root, "movies").layer("silver"))
-    handler = S.cumulative_gold_writer(spark, MOVIES, root)
+    handler = S.gold_writer(spark, MOVIES, root, S.CUMULATIVE)
     handler(silver, 0)
     handler(silver, 0)
     assert rows(S.read_gold(spark, MOVIES, root)["revenue_per_movie"]) == G1
@@ -125,3 +129,87 @@ def test_missing_or_empty_upstream_is_refused(spark, root):
     golden.log_frame(spark, MOVIES, []).write.parquet(r.layer("landing"))
     with pytest.raises(LayerUnavailable, match="landing"):
         S.start_bronze(spark, r, MOVIES, available_now=True)
+
+
+def test_gold_versions_stay_few_and_failures_leave_the_old_tables(spark, root, monkeypatch):
+    topic = P.join(root, "topic")
+    stage(spark, topic, golden.MOVIES_PAYLOADS, 0)
+    S.run_layers(spark, MOVIES, topic, root)
+    silver = spark.read.parquet(P.PipelineRoot(root, "movies").layer("silver"))
+    handler = S.gold_writer(spark, MOVIES, root, S.CUMULATIVE)
+    for i in range(4):
+        handler(silver, i)
+    home = P.PipelineRoot(root, "movies").gold()
+    assert len([x for x in os.listdir(home) if x.startswith("version=")]) == 2
+    before = rows(S.read_gold(spark, MOVIES, root)["revenue_per_city"])
+    assert before == [(k, 4 * total, 4 * n, mean) for k, total, n, mean in G2]
+
+    def fail(*_):
+        raise OSError("no space left")
+
+    monkeypatch.setattr(S, "finish_gold", fail)
+    with pytest.raises(OSError):
+        handler(silver, 4)
+    assert rows(S.read_gold(spark, MOVIES, root)["revenue_per_city"]) == before
+    monkeypatch.undo()
+    handler(silver, 4)
+    assert rows(S.read_gold(spark, MOVIES, root)["revenue_per_city"])[0][1] == 5 * 1300
+
+
+@pytest.mark.parametrize("domain, payloads", [(IPL, golden.IPL_PAYLOADS), (LIVE, golden.LIVE_PAYLOADS)], ids=["ipl", "live"])
+def test_layers_stopped_midway_store_each_row_once(spark, root, domain, payloads):
+    topic = P.join(root, "topic")
+    for i in range(len(payloads)):
+        stage_domain(spark, domain, topic, payloads[i : i + 1], i)
+    counts = S.run_layers_interrupted(spark, domain, topic, root)
+    assert counts["landing"] == counts["bronze"] == len(payloads)
+    assert [r["copies"] for r in S.stored_copies(spark, root, domain).collect()] == [1] * len(payloads)
+    assert S.run_layers(spark, domain, topic, root) == counts
+
+
+def stage_domain(spark, domain, topic_dir, payloads, first):
+    golden.log_frame(spark, domain, payloads, first).coalesce(1).write.mode("append").parquet(topic_dir)
+
+
+def test_continuous_pipeline_waits_for_an_empty_topic(spark, root):
+    topic = P.join(root, "topic")
+    P.make_folder(spark, topic)
+    fast = S.Triggers("1 second", "1 second", "1 second", "1 second")
+    queries = S.start_pipeline(spark, MOVIES, stream_log(spark, topic), P.join(root, "lake"), fast)
+    try:
+        stage(spark, topic, golden.MOVIES_PAYLOADS, 0)
+        deadline = time.monotonic() + 120
+        while time.monotonic() < deadline and not current_release(spark, P.PipelineRoot(P.join(root, "lake"), "movies").gold()):
+            assert all(q.isActive for q in queries)
+            time.sleep(0.5)
+    finally:
+        S.stop_all(queries)
+    assert rows(S.read_gold(spark, MOVIES, P.join(root, "lake"))["revenue_per_movie"]) == G1
+
+
+def test_pipeline_that_cannot_start_stops_what_it_started(spark, root):
+    topic, lake = P.join(root, "topic"), P.join(root, "lake")
+    P.make_folder(spark, topic)
+    golden.log_frame(spark, MOVIES, golden.MOVIES_PAYLOADS).write.parquet(P.PipelineRoot(lake, "movies").layer("silver"))
+    before = len(spark.streams.active)
+    with pytest.raises(SinkConflict):
+        S.start_pipeline(spark, MOVIES, stream_log(spark, topic), lake)
+    assert len(spark.streams.active) == before
+
+
+def test_an_empty_topic_holds_up_no_other(spark, root):
+    P.make_folder(spark, P.join(root, "quiet"))
+    stage(spark, P.join(root, "topic"), golden.MOVIES_PAYLOADS, 0)
+    served = S.run_together(spark, {LIVE: P.join(root, "quiet"), MOVIES: P.join(root, "topic")}, P.join(root, "lake"))
+    assert list(served) == [MOVIES] and rows(served[MOVIES]["revenue_per_movie"]) == G1
+
+
+def test_late_rows_are_dropped_and_open_windows_kept(spark, root):
+    show = lambda i, hour, price: [f"e{i}", "concert", "mia", "goa", 1, price, f"2024-03-05T{hour:02}:30:00"]
+    topic = P.join(root, "topic")
+    # The last file brings a show of hour 9, long past by then, and one of the open hour 20.
+    for i, payloads in enumerate([[show(0, 9, 1), show(1, 20, 10)], [show(2, 20, 20)], [show(3, 20, 100), show(4, 9, 7), show(5, 20, 1000)]]):
+        stage_domain(spark, LIVE, topic, payloads, 2 * i)
+        S.run_layers(spark, LIVE, topic, root)
+    got = run_late_event_windows(spark, LIVE, root, max_files_per_trigger=1).orderBy("window_start").collect()
+    assert [(r["events"], r["revenue"]) for r in got] == [(1, 1), (4, 1130)]

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnstile.domains import GoldSpec
+from turnstile.domains import Domain, GoldSpec
 from turnstile.functions import avg_half_up
 
 COUNT_PART = "rows"
@@ -34,6 +34,11 @@ def part_columns(spec: GoldSpec) -> list[str]:
     return names
 
 
+def gold_columns(domain: Domain) -> list[str]:
+    """The silver columns that a domain's gold tables need."""
+    return sorted({c for spec in domain.gold for c in [spec.key] + [m.column for m in spec.measures if m.column]})
+
+
 def _part_exprs(spec: GoldSpec) -> list[Column]:
     exprs = []
     for name in part_columns(spec):

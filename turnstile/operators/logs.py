@@ -136,11 +136,14 @@ def commit_lag(logs: DataFrame, commits: DataFrame) -> DataFrame:
 
 def duplicate_deliveries(logs: DataFrame, silver_ids: DataFrame) -> DataFrame:
     """Per topic: messages, null values, distinct values (exact bytes), repeats,
-    and extra copies of ids among kept rows (``silver_ids``: topic, id)."""
+    and extra copies of ids among kept rows (``silver_ids``: topic, id).
+
+    Values are told apart by their SHA-256 digests, which are much shorter to shuffle.
+    """
     per_log = logs.groupBy("topic").agg(
         F.count(F.lit(1)).alias("messages"),
         F.sum(F.col("value").isNull().cast("long")).alias("null_values"),
-        F.countDistinct("value").alias("distinct_values"),
+        F.countDistinct(F.unhex(F.sha2("value", 256))).alias("distinct_values"),
     )
     per_ids = silver_ids.groupBy("topic").agg(
         (F.count(F.lit(1)) - F.countDistinct("id")).alias("repeated_ids")

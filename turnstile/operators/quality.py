@@ -106,14 +106,3 @@ def domain_totals(bronze: DataFrame, domain: Domain) -> DataFrame:
         F.coalesce("quantity", F.lit(0)).cast("long").alias("quantity"),
         "distinct_ids",
     )
-
-
-def layer_counts(domain: Domain, counts: dict[str, DataFrame]) -> DataFrame:
-    """(domain, layer, rows) from per-layer frames, each counted by a global aggregate."""
-    frames = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(domain.name).alias("domain"), F.lit(layer).alias("layer"), "rows") for layer, df in counts.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-

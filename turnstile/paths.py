@@ -47,13 +47,30 @@ def has_entries(spark: SparkSession, path: str, besides: str = "") -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file, replacing it as one operation."""
+    """Write a small text file. Readers see the old or the new text, never an empty file."""
     fs, p = _fs_path(spark, path)
-    out = fs.create(p, True)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    draft = hadoop.Path(p.getParent(), f".{p.getName()}.{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    how = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    how[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(draft), fs.makeQualified(p), how)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p)
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder. Only for folders that the caller made itself."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -103,19 +120,12 @@ class PipelineRoot:
     def layer(self, layer: str) -> str:
         return join(self.root, layer, self.domain)
 
-    def gold(self, table: str) -> str:
-        return join(self.root, "gold", self.domain, table)
+    def gold(self) -> str:
+        """Home of the releases that hold all gold tables of the domain."""
+        return join(self.root, "gold", self.domain)
 
-    def gold_state(self) -> str:
-        return join(self.root, "gold", self.domain, "_state")
+    def gold_parts(self, table: str, batch_id: int) -> str:
+        return join(self.root, "gold_parts", self.domain, table, f"batch_id={batch_id}")
 
     def checkpoint(self, query: str) -> str:
         return join(self.root, "checkpoints", query, self.domain)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be handed to Python."""
-    return path[5:] if path.startswith("file:") else path
-
-
-__all__ = ["LAYERS", "PipelineRoot", "exists", "has_entries", "join", "local_path", "new_run_root", "work_root"]

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from turnstile.domains import DOMAINS, IPL, LIVE, MOVIES
 from turnstile.operators import analytics as A
-from turnstile.operators.feeds import encode_messages
 from turnstile.operators.layers import keep_valid, silver_columns
 from turnstile.plans import duckdb_sql as S
-from turnstile.plans.inputs import bronze_of, silver_of
+from turnstile.plans.inputs import silver_of
 
 
 def _all_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,20 +75,13 @@ def weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 UPSERT_ORDER = ["kafka_timestamp", "partition", "offset"]
 
 
-def movies_upsert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver booking rows with their log position, ready to merge by booking id."""
-    bronze = bronze_of(spark, data_dir, MOVIES)
-    cols = silver_columns(MOVIES)
+def upsert_rows(bronze: DataFrame) -> DataFrame:
+    """Valid booking rows with their log position, ready to merge by booking id."""
     keep = ["booking_id", "user", "movie", "city", "seats", "price", "total_amount", "booking_timestamp", "kafka_timestamp"]
-    silver = keep_valid(bronze, MOVIES).select(*cols, "partition", "offset")
+    silver = keep_valid(bronze, MOVIES).select(*silver_columns(MOVIES), "partition", "offset")
     return silver.select(*keep, "partition", "offset")
 
 
-def movies_bookings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bookings keyed by id, the latest delivery replacing earlier ones."""
-    return A.merge_latest(None, movies_upsert_rows(spark, data_dir), "booking_id", UPSERT_ORDER)
-
-
 def movies_distinct_users_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct customers and bookings per film."""
     return A.distinct_users(silver_of(spark, data_dir, MOVIES), "movie", "user")
@@ -192,18 +184,3 @@ EVENT_DELAY_HISTOGRAM_SQL = S.with_all(
     "SELECT domain, epoch_us(kafka_timestamp) - epoch_us(payload_time) AS d FROM sales WHERE payload_time IS NOT NULL) "
     "GROUP BY ALL)"
 )
-
-
-def movies_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid, tidied booking as one keyed JSON message for topic movies."""
-    return encode_messages(silver_of(spark, data_dir, MOVIES), MOVIES)
-
-
-def ipl_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid, tidied match sale as one keyed JSON message for topic ipl2026."""
-    return encode_messages(silver_of(spark, data_dir, IPL), IPL)
-
-
-def live_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid, tidied show sale as one keyed JSON message for topic events."""
-    return encode_messages(silver_of(spark, data_dir, LIVE), LIVE)

@@ -7,29 +7,34 @@ Each run writes under a new folder inside the shared work folder
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile import paths as P
 from turnstile.domains import DOMAINS, IPL, LIVE, MOVIES, Domain
+from turnstile.functions import utc_date
 from turnstile.operators.analytics import union_all
+from turnstile.operators.feeds import as_log_records, encode_messages
 from turnstile.operators.forecast import daily_counts, trend_forecast
-from turnstile.operators.gold import gold_table, report_rows
+from turnstile.operators.gold import gold_columns, gold_table, report_rows
 from turnstile.operators.layers import (
     LANDING_SCHEMA,
     REJECTS_SCHEMA,
     bronze_schema,
     silver_schema,
     to_bronze,
+    to_landing,
     to_rejects,
     to_silver,
 )
 from turnstile.plans import duckdb_sql
-from turnstile.plans.inputs import landing_of, silver_of
-from turnstile.sources.layers import compact_layer, read_current, read_layer, replace_table, require_rows
-from turnstile.sources.logs import table_path
+from turnstile.plans.analytics import UPSERT_ORDER, upsert_rows
+from turnstile.plans.inputs import landing_of, log_of, silver_of
+from turnstile.sources.layers import compact_layer, describe_table, read_layer, require_rows
+from turnstile.sources.logs import stream_log, table_path
+from turnstile.sources.releases import Release, new_version, publish
 from turnstile.streaming import pipeline as S
+from turnstile.streaming.upserts import run_upsert
 from turnstile.streaming.windows import run_late_event_windows
 
 
@@ -65,10 +70,10 @@ def live_stream_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_gold(spark: SparkSession, data_dir: str, domain: Domain, mode: str) -> DataFrame:
-    """Stream the log to silver, then silver to gold one silver file per micro-batch."""
+    """Stream the log to silver, then silver to gold."""
     root = P.new_run_root(spark, f"{domain.name}-gold")
     S.run_layers(spark, domain, _log_path(data_dir, domain), root)
-    tables = S.run_gold(spark, domain, root, mode, max_files_per_trigger=1)
+    tables = S.run_gold(spark, domain, root, mode)
     return tables[domain.gold[0].name]
 
 
@@ -102,6 +107,75 @@ def live_gold_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_gold(spark, data_dir, LIVE, S.LATEST_BATCH)
 
 
+def all_topics_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All three topics streamed to their twelve gold tables by one application; every group's totals."""
+    root = P.new_run_root(spark, "all-topics")
+    served = S.run_together(spark, {d: _log_path(data_dir, d) for d in DOMAINS}, root)
+    groups = []
+    for d, tables in served.items():
+        for spec in d.gold:
+            sales = next(m.name for m in spec.measures if m.kind == "count")
+            groups.append(
+                tables[spec.name].select(
+                    F.lit(f"{d.name}_{spec.name}").alias("gold_table"),
+                    F.col(spec.key).cast("string").alias("group_value"),
+                    F.col(sales).alias("sales"),
+                    F.col(spec.measures[0].name).alias("first_total"),
+                )
+            )
+    return union_all(groups)
+
+
+def stream_resume(spark: SparkSession, data_dir: str, domain: Domain) -> DataFrame:
+    """Stop every layer in the midst of its work, start it again, then once more without new input."""
+    root = P.new_run_root(spark, f"{domain.name}-resume")
+    drained = S.run_layers_interrupted(spark, domain, _log_path(data_dir, domain), root)
+    again = S.run_layers(spark, domain, _log_path(data_dir, domain), root)
+    if again != drained:
+        raise RuntimeError(f"a restart without new input changed the layers: {drained} -> {again}")
+    return S.stored_copies(spark, root, domain)
+
+
+def ipl_stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each match message is stored after every layer was stopped and restarted."""
+    return stream_resume(spark, data_dir, IPL)
+
+
+def live_stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each show message is stored after every layer was stopped and restarted."""
+    return stream_resume(spark, data_dir, LIVE)
+
+
+def movies_bookings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored table of bookings keyed by id, the latest delivery replacing earlier ones."""
+    root = P.new_run_root(spark, "movies-upsert")
+    bronze = to_bronze(to_landing(stream_log(spark, _log_path(data_dir, MOVIES))), MOVIES)
+    return run_upsert(upsert_rows(bronze), P.join(root, "bookings"), P.join(root, "checkpoint"), "booking_id", UPSERT_ORDER)
+
+
+def publish_messages(spark: SparkSession, data_dir: str, domain: Domain) -> DataFrame:
+    """Write each valid, tidied row to a message log and return what the log holds."""
+    path = P.join(P.new_run_root(spark, f"{domain.name}-messages"), domain.topic)
+    as_log_records(encode_messages(silver_of(spark, data_dir, domain), domain)).write.parquet(path)
+    log = spark.read.parquet(path)
+    return log.select("topic", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+
+
+def movies_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid, tidied booking as one keyed JSON message for topic movies."""
+    return publish_messages(spark, data_dir, MOVIES)
+
+
+def ipl_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid, tidied match sale as one keyed JSON message for topic ipl2026."""
+    return publish_messages(spark, data_dir, IPL)
+
+
+def live_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid, tidied show sale as one keyed JSON message for topic events."""
+    return publish_messages(spark, data_dir, LIVE)
+
+
 def movies_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole booking log reprocessed into a new root; final row count per layer."""
     root = P.new_run_root(spark, "movies-replay")
@@ -112,21 +186,18 @@ def movies_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ batch publishing
 
 
-def publish_gold(spark: SparkSession, silver: DataFrame, domain: Domain, root: str) -> None:
-    """Replace each of a domain's four stored gold tables.
+def publish_gold(silver: DataFrame, domain: Domain, root: str) -> None:
+    """Store a domain's four gold tables and publish them together.
 
-    The silver columns the four tables need are computed once and kept
-    (memory, spilling to disk) while the tables are written, instead of
-    parsing the messages again for every table.
+    The silver columns they need are stored first, so that the messages are parsed
+    once and each table reads only its own columns.
     """
-    r = P.PipelineRoot(root, domain.name)
-    needed = sorted({c for spec in domain.gold for c in [spec.key] + [m.column for m in spec.measures if m.column]})
-    rows = silver.select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for spec in domain.gold:
-            replace_table(gold_table(rows, spec), r.gold(spec.name))
-    finally:
-        rows.unpersist()
+    spark, r, version = silver.sparkSession, P.PipelineRoot(root, domain.name), new_version()
+    path = P.join(root, "gold_input", domain.name, version)
+    silver.select(*gold_columns(domain)).write.parquet(path)
+    for spec in domain.gold:
+        gold_table(spark.read.parquet(path), spec).write.parquet(P.join(r.gold(), version, spec.name))
+    publish(spark, r.gold(), Release(version))
 
 
 def gold_report(spark: SparkSession, domain: Domain, root: str) -> DataFrame:
@@ -137,7 +208,7 @@ def gold_report(spark: SparkSession, domain: Domain, root: str) -> DataFrame:
 
 def report(spark: SparkSession, data_dir: str, domain: Domain) -> DataFrame:
     root = P.new_run_root(spark, f"{domain.name}-report")
-    publish_gold(spark, silver_of(spark, data_dir, domain), domain, root)
+    publish_gold(silver_of(spark, data_dir, domain), domain, root)
     return gold_report(spark, domain, root)
 
 
@@ -198,14 +269,33 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_layer_rows(spark, root)
 
 
+def layer_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns, row counts and nulls of every stored table from landing to gold.
+
+    Shows the first 20 rows of each table on the way.
+    """
+    root, described = P.new_run_root(spark, "inspection"), []
+    for d in DOMAINS:
+        r = P.PipelineRoot(root, d.name)
+        publish_layers(spark, data_dir, d, root)
+        publish_gold(read_layer(spark, r.layer("silver"), silver_schema(d)), d, root)
+        schemas = {"landing": LANDING_SCHEMA, "bronze": bronze_schema(d), "silver": silver_schema(d)}
+        for layer, schema in schemas.items():
+            require_rows(spark, r.layer(layer), schema, f"{d.name} {layer}")
+        tables = {layer: read_layer(spark, r.layer(layer), schema) for layer, schema in schemas.items()}
+        for name, table in (tables | S.read_gold(spark, d, root)).items():
+            table.show(20, truncate=False)
+            described.append(describe_table(table).select(F.lit(f"{d.name}_{name}").alias("table_name"), "*"))
+    return union_all(described)
+
+
 def layer_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the booking log into landing, then compact landing's files."""
     root = P.new_run_root(spark, "compaction")
-    S.run_layers(spark, MOVIES, _log_path(data_dir, MOVIES), root)
     r = P.PipelineRoot(root, MOVIES.name)
+    S.start_landing(stream_log(spark, _log_path(data_dir, MOVIES)), r, MOVIES, available_now=True).awaitTermination()
     home = P.join(root, "compacted", "landing", MOVIES.name)
-    compact_layer(spark, r.layer("landing"), home, target_file_bytes=64 * 1024 * 1024)
-    return read_current(spark, home, LANDING_SCHEMA)
+    return read_layer(spark, compact_layer(spark, r.layer("landing"), home), LANDING_SCHEMA)
 
 
 def live_late_event_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,10 +311,10 @@ def movies_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     History is counted by the UTC day each booking reached the log, over the
     log's whole span of broker days.
     """
-    silver = silver_of(spark, data_dir, MOVIES)
-    daily = daily_counts(silver, "movie", "kafka_timestamp")
-    span = daily.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
-    return trend_forecast(daily, "movie", F.lit(span["first"]), F.lit(span["last"]))
+    day = utc_date(F.col("timestamp"))
+    first, last = log_of(spark, data_dir, MOVIES).agg(F.min(day), F.max(day)).first()
+    daily = daily_counts(silver_of(spark, data_dir, MOVIES), "movie", "kafka_timestamp")
+    return trend_forecast(daily, "movie", F.lit(first), F.lit(last))
 
 
 # Reference SQL (DuckDB) for the stored-layer counts.

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from turnstile import paths as P
+from turnstile.sources.logs import file_stream
+from turnstile.sources.releases import Release, current_release, new_version, publish
 
 
 class LayerUnavailable(RuntimeError):
@@ -29,10 +32,7 @@ def read_layer(spark: SparkSession, path: str, schema: T.StructType | None = Non
 
 def stream_layer(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a layer's newly committed files under its declared schema."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return file_stream(spark, schema, max_files_per_trigger).parquet(path)
 
 
 def require_rows(spark: SparkSession, path: str, schema: T.StructType, layer: str) -> None:
@@ -91,14 +91,22 @@ def append_layer(
     return writer.start()
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Replace a table's contents as a whole."""
-    df.write.mode("overwrite").parquet(path)
-
-
-def inspect_layer(df: DataFrame, n: int = 20) -> tuple[T.StructType, int, DataFrame]:
-    """Schema, exact row count and the first ``n`` rows of a layer."""
-    return df.schema, df.count(), df.limit(n)
+def describe_table(df: DataFrame) -> DataFrame:
+    """One row per column: position, name, type, the table's rows and the column's nulls."""
+    nulls = [F.count(F.when(F.col(c).isNull(), 1)) for c in df.columns]
+    columns = F.array(
+        *[
+            F.struct(
+                F.lit(i).alias("position"),
+                F.lit(f.name).alias("column_name"),
+                F.lit(f.dataType.simpleString()).alias("data_type"),
+                F.count(F.lit(1)).alias("rows"),
+                n.alias("nulls"),
+            )
+            for i, (f, n) in enumerate(zip(df.schema, nulls, strict=True), 1)
+        ]
+    )
+    return df.agg(columns.alias("columns")).select(F.inline("columns"))
 
 
 def layer_bytes(spark: SparkSession, path: str) -> int:
@@ -109,41 +117,25 @@ def layer_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(p).getLength())
 
 
-CURRENT_POINTER = "_CURRENT"
-
-
-def current_version(spark: SparkSession, home: str) -> str | None:
-    """Folder name of a versioned table's active file set, if one was published."""
-    text = P.read_text(spark, P.join(home, CURRENT_POINTER))
-    return text.strip() if text else None
-
-
 def compact_layer(spark: SparkSession, source: str, home: str, target_file_bytes: int = 128 * 1024 * 1024) -> str:
     """Rewrite a layer's many small files into files of about ``target_file_bytes``.
 
     The rows are read through the source's commit log (so only committed
-    batches count), written as a new version folder under ``home``, and only
-    then published by replacing the small ``_CURRENT`` pointer file in one
-    step. Readers that resolve the pointer see the old or the new file set,
-    never a mix; the source folder is left untouched, so a stream reading it
-    keeps its own checkpointed progress and reads no row twice.
-    Returns the path of the new version.
+    batches count) and published as a release of ``home``. The source folder is
+    left untouched, so a stream reading it keeps its own checkpointed progress and
+    reads no row twice. Returns the path of the new files.
     """
-    rows = spark.read.parquet(source)
-    size = max(layer_bytes(spark, source), 1)
-    files = max(1, -(-size // target_file_bytes))
-    previous = current_version(spark, home)
-    number = 1 if previous is None else int(previous.split("=", 1)[1]) + 1
-    version = f"version={number}"
+    files = max(1, -(-layer_bytes(spark, source) // target_file_bytes))
+    before, version = current_release(spark, home), new_version()
     target = P.join(home, version)
-    rows.repartition(files).write.mode("errorifexists").parquet(target)
-    P.write_text(spark, P.join(home, CURRENT_POINTER), version)
+    spark.read.parquet(source).repartition(files).write.parquet(target)
+    publish(spark, home, Release(version, before.version if before else None))
     return target
 
 
-def read_current(spark: SparkSession, home: str, schema: T.StructType | None = None) -> DataFrame:
-    """Batch scan of a versioned table's active file set."""
-    version = current_version(spark, home)
-    if version is None:
-        raise LayerUnavailable(f"no published version under {home}")
-    return read_layer(spark, P.join(home, version), schema)
+def current_path(spark: SparkSession, home: str) -> str:
+    """Folder of the current release under ``home``."""
+    release = current_release(spark, home)
+    if release is None:
+        raise LayerUnavailable(f"nothing has been published under {home}")
+    return P.join(home, release.version)

@@ -12,9 +12,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from turnstile.paths import is_folder
 
+# A failed batch repeats at most this much; smaller batches cost more table writes.
+BATCH_BYTES = 64 * 2**30
+
 RAW_LOG_SCHEMA = T.StructType(
     [
         T.StructField("key", T.BinaryType()),
@@ -50,6 +54,14 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_LOG_SCHEMA).parquet(path)
 
 
+def file_stream(spark: SparkSession, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataStreamReader:
+    """Reader of new files in micro-batches of up to ``BATCH_BYTES``, or of so many files."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        return reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
+
+
 def stream_log(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a file-backed message log from its first file.
 
@@ -59,9 +71,7 @@ def stream_log(spark: SparkSession, path: str, max_files_per_trigger: int | None
     read exactly once per checkpoint, which gives the earliest-offset,
     resume-after-commit behaviour of a Kafka source.
     """
-    reader = spark.readStream.schema(RAW_LOG_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = file_stream(spark, RAW_LOG_SCHEMA, max_files_per_trigger)
     if path.endswith(".parquet") and not is_folder(spark, path):
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)

@@ -3,9 +3,9 @@
     topic ─▶ landing ─▶ bronze ─▶ silver (+ rejects) ─▶ four gold tables
 
 Each layer is its own streaming query with its own checkpoint, reading the
-previous layer's Parquet table as a file stream. A layer refuses to start when
-its upstream table is missing or empty, and a fresh checkpoint is never
-allowed over a sink that already committed batches. Bounded runs use the
+previous layer's Parquet table as a file stream. In a bounded run a layer refuses
+to start when its upstream table is missing or empty; in a continuous one it waits
+for rows. A fresh checkpoint is never allowed over a sink that already holds rows. Bounded runs use the
 ``availableNow`` trigger: they process everything present, then stop; run
 again on the same root to resume after the last committed batch.
 """
@@ -18,10 +18,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from turnstile import paths as P
 from turnstile.domains import Domain
-from turnstile.operators.gold import finish_gold, gold_parts, gold_table, merge_parts, part_columns, ranked
+from turnstile.operators.gold import finish_gold, gold_columns, gold_parts, gold_table, merge_parts, ranked
 from turnstile.operators.layers import (
     LANDING_SCHEMA,
     bronze_schema,
@@ -35,12 +36,13 @@ from turnstile.sources.layers import (
     LayerUnavailable,
     SinkConflict,
     append_layer,
+    current_path,
     read_layer,
-    replace_table,
     require_rows,
     stream_layer,
 )
 from turnstile.sources.logs import stream_log
+from turnstile.sources.releases import Release, Releases, current_release, new_version
 
 
 @dataclass(frozen=True)
@@ -75,13 +77,23 @@ def start_landing(
     )
 
 
+def _upstream(
+    spark: SparkSession, root: P.PipelineRoot, layer: str, schema: StructType, wait: bool, max_files: int | None = None
+) -> DataFrame:
+    """Stream of a stored layer, which must hold rows unless the caller can ``wait`` for them."""
+    if wait:
+        P.make_folder(spark, root.layer(layer))
+    else:
+        require_rows(spark, root.layer(layer), schema, layer)
+    return stream_layer(spark, root.layer(layer), schema, max_files)
+
+
 def start_bronze(
     spark: SparkSession, root: P.PipelineRoot, domain: Domain, trigger: str | None = None,
-    available_now: bool = False, max_files_per_trigger: int | None = None,
+    available_now: bool = False, max_files_per_trigger: int | None = None, wait: bool = False,
 ) -> StreamingQuery:
     """Parse newly landed rows into bronze."""
-    require_rows(spark, root.layer("landing"), LANDING_SCHEMA, "landing")
-    stream = stream_layer(spark, root.layer("landing"), LANDING_SCHEMA, max_files_per_trigger)
+    stream = _upstream(spark, root, "landing", LANDING_SCHEMA, wait, max_files_per_trigger)
     return append_layer(
         to_bronze(stream, domain), root.layer("bronze"), root.checkpoint("bronze"),
         _name("bronze", domain, root), trigger, available_now,
@@ -90,11 +102,10 @@ def start_bronze(
 
 def start_silver(
     spark: SparkSession, root: P.PipelineRoot, domain: Domain, trigger: str | None = None,
-    available_now: bool = False, max_files_per_trigger: int | None = None,
+    available_now: bool = False, max_files_per_trigger: int | None = None, wait: bool = False,
 ) -> StreamingQuery:
     """Keep, tidy and enrich newly parsed rows into silver."""
-    require_rows(spark, root.layer("bronze"), bronze_schema(domain), "bronze")
-    stream = stream_layer(spark, root.layer("bronze"), bronze_schema(domain), max_files_per_trigger)
+    stream = _upstream(spark, root, "bronze", bronze_schema(domain), wait, max_files_per_trigger)
     return append_layer(
         to_silver(stream, domain), root.layer("silver"), root.checkpoint("silver"),
         _name("silver", domain, root), trigger, available_now,
@@ -103,11 +114,10 @@ def start_silver(
 
 def start_rejects(
     spark: SparkSession, root: P.PipelineRoot, domain: Domain, trigger: str | None = None,
-    available_now: bool = False,
+    available_now: bool = False, max_files_per_trigger: int | None = None, wait: bool = False,
 ) -> StreamingQuery:
     """Quarantine the rows silver drops, with their raw text, beside silver."""
-    require_rows(spark, root.layer("landing"), LANDING_SCHEMA, "landing")
-    stream = stream_layer(spark, root.layer("landing"), LANDING_SCHEMA)
+    stream = _upstream(spark, root, "landing", LANDING_SCHEMA, wait, max_files_per_trigger)
     return append_layer(
         to_rejects(stream, domain), root.layer("rejects"), root.checkpoint("rejects"),
         _name("rejects", domain, root), trigger, available_now,
@@ -145,6 +155,63 @@ def run_layers(
     return stored_layer_counts(spark, r, domain)
 
 
+def run_layers_interrupted(spark: SparkSession, domain: Domain, log_path: str, root: str) -> dict[str, int]:
+    """Like :func:`run_layers`, but every layer is stopped once in the midst of its
+    work and then started again on the same checkpoint."""
+    r = P.PipelineRoot(root, domain.name)
+    starts = {
+        "landing": lambda: start_landing(stream_log(spark, log_path), r, domain, available_now=True),
+        "bronze": lambda: start_bronze(spark, r, domain, available_now=True),
+        "silver": lambda: start_silver(spark, r, domain, available_now=True),
+        "rejects": lambda: start_rejects(spark, r, domain, available_now=True),
+    }
+    for layer, start in starts.items():
+        query = start()
+        while query.isActive and not P.exists(spark, P.join(r.checkpoint(layer), "offsets", "0")):
+            time.sleep(0.05)
+        query.stop()
+        _finish(start(), None)
+    return stored_layer_counts(spark, r, domain)
+
+
+def run_together(spark: SparkSession, logs: dict[Domain, str], root: str) -> dict[Domain, dict[str, DataFrame]]:
+    """Bounded run of several topics from their logs to gold, side by side.
+
+    All domains' queries of one layer run at the same time. A topic without
+    messages, or without valid ones, holds up no other and has no gold tables in
+    the result. Run again on the same root to resume.
+    """
+    roots = {d: P.PipelineRoot(root, d.name) for d in logs}
+    layers = (
+        lambda d: start_landing(stream_log(spark, logs[d]), roots[d], d, available_now=True),
+        lambda d: start_bronze(spark, roots[d], d, available_now=True),
+        lambda d: start_silver(spark, roots[d], d, available_now=True),
+        lambda d: start_gold(spark, d, root, available_now=True),
+    )
+    waiting = list(logs)
+    for start in layers:
+        queries, served = [], []
+        try:
+            for d in waiting:
+                try:
+                    queries.append(start(d))
+                    served.append(d)
+                except LayerUnavailable:
+                    continue  # nothing has arrived for this layer yet
+            for query in queries:
+                _finish(query, None)
+        finally:
+            stop_all(queries)
+        waiting = served
+    return {d: read_gold(spark, d, root) for d in waiting}
+
+
+def stop_all(queries: list[StreamingQuery]) -> None:
+    for query in queries:
+        if query.isActive:
+            query.stop()
+
+
 def start_pipeline(
     spark: SparkSession,
     domain: Domain,
@@ -153,21 +220,24 @@ def start_pipeline(
     triggers: Triggers = Triggers(),
     gold_mode: str = CUMULATIVE,
 ) -> list[StreamingQuery]:
-    """Continuous run: start each layer on its own trigger, upstream first.
+    """Continuous run: start every layer on its own trigger.
 
-    Each downstream layer starts once its upstream table holds rows, so a
-    fresh root fills in order. ``source`` is a streaming raw-log frame, from
-    :func:`turnstile.sources.logs.read_topic` or :func:`stream_log`.
+    Layers wait for rows of the one before, so the topic may still be empty.
+    ``source`` is a streaming raw-log frame, from
+    :func:`turnstile.sources.logs.read_topic` or :func:`stream_log`. If a layer
+    cannot start, those already started are stopped.
     """
     r = P.PipelineRoot(root, domain.name)
-    queries = [start_landing(source, r, domain, triggers.landing)]
-    queries[0].processAllAvailable()
-    queries.append(start_bronze(spark, r, domain, triggers.bronze))
-    queries[-1].processAllAvailable()
-    queries.append(start_silver(spark, r, domain, triggers.silver))
-    queries.append(start_rejects(spark, r, domain, triggers.silver))
-    queries[-2].processAllAvailable()
-    queries.append(start_gold(spark, domain, root, gold_mode, trigger=triggers.gold))
+    queries: list[StreamingQuery] = []
+    try:
+        queries.append(start_landing(source, r, domain, triggers.landing))
+        queries.append(start_bronze(spark, r, domain, triggers.bronze, wait=True))
+        queries.append(start_silver(spark, r, domain, triggers.silver, wait=True))
+        queries.append(start_rejects(spark, r, domain, triggers.silver, wait=True))
+        queries.append(start_gold(spark, domain, root, gold_mode, trigger=triggers.gold, wait=True))
+    except Exception:
+        stop_all(queries)
+        raise
     return queries
 
 
@@ -186,79 +256,43 @@ def stored_layer_counts(spark: SparkSession, root: P.PipelineRoot, domain: Domai
 # ---------------------------------------------------------------- gold
 
 
-def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids of ``batch_id=<n>`` sub-folders that hold a success marker."""
-    if not P.exists(spark, folder):
-        return []
-    fs_jvm = spark.sparkContext._jvm
-    path = fs_jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(fs_jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
-
-
-def cumulative_gold_writer(spark: SparkSession, domain: Domain, root: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` handler keeping the four gold tables cumulative.
-
-    For each non-empty batch and gold table it stores the batch's partial
-    sums under ``_parts/<table>/batch_id=<n>`` and the running totals through
-    that batch under ``_state/<table>/batch_id=<n>`` (previous totals plus the
-    batch's parts), then replaces the gold table with measures from the
-    running totals. Everything is keyed by batch id and written with
-    overwrite, so a retried batch rewrites the same files: retries are
-    harmless. Means come from summed parts and are rounded once.
-    """
-    r = P.PipelineRoot(root, domain.name)
-    state_root = r.gold_state()
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        needed = sorted({c for spec in domain.gold for c in [spec.key] + [m.column for m in spec.measures if m.column]})
-        rows = batch.select(*needed).persist()
-        try:
-            for spec in domain.gold:
-                parts_dir = P.join(state_root, "_parts", spec.name, f"batch_id={batch_id}")
-                gold_parts(rows, spec).write.mode("overwrite").parquet(parts_dir)
-                state_dir = P.join(state_root, spec.name)
-                earlier = [b for b in _batch_ids(spark, state_dir) if b < batch_id]
-                parts = spark.read.parquet(parts_dir)
-                if earlier:
-                    previous = spark.read.parquet(P.join(state_dir, f"batch_id={earlier[-1]}"))
-                    parts = previous.select(spec.key, *part_columns(spec)).unionByName(parts)
-                totals_dir = P.join(state_dir, f"batch_id={batch_id}")
-                merge_parts(parts, spec).write.mode("overwrite").parquet(totals_dir)
-                totals = spark.read.parquet(totals_dir)
-                replace_table(ranked(finish_gold(totals, spec), spec), r.gold(spec.name))
-        finally:
-            rows.unpersist()
-
-    return handle
-
-
-def latest_batch_gold_writer(spark: SparkSession, domain: Domain, root: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` handler replacing each gold table with aggregates of
-    the current batch alone; an empty batch leaves the tables in place.
+def gold_writer(spark: SparkSession, domain: Domain, root: str, mode: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` handler that publishes the four gold tables of a domain together.
 
-    The four replacements are separate writes, so a reader may briefly see
-    tables from different batches; a retried batch rewrites all four.
+    In cumulative mode each batch's partial sums are stored and added to the
+    running totals of the release before; means come from summed parts and are
+    rounded once. A release knows its batch and the release before that, so a
+    repeated batch starts from the same totals and changes nothing. In
+    latest-batch mode the tables hold the current batch alone. An empty batch
+    leaves the tables in place.
     """
     r = P.PipelineRoot(root, domain.name)
+    releases = Releases(spark, r.gold())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        needed = sorted({c for spec in domain.gold for c in [spec.key] + [m.column for m in spec.measures if m.column]})
-        rows = batch.select(*needed).persist()
+        now = current_release(spark, r.gold())
+        repeated = now is not None and now.batch is not None and now.batch >= batch_id
+        before = None if now is None else now.before if repeated else now.version
+        version = new_version()
+        rows = batch.select(*gold_columns(domain)).persist()
         try:
             for spec in domain.gold:
-                replace_table(ranked(gold_table(rows, spec), spec), r.gold(spec.name))
+                table = P.join(r.gold(), version, spec.name)
+                if mode == LATEST_BATCH:
+                    gold_table(rows, spec).write.parquet(table)
+                    continue
+                parts_path, totals_path = r.gold_parts(spec.name, batch_id), P.join(r.gold(), version, "totals", spec.name)
+                gold_parts(rows, spec).write.mode("overwrite").parquet(parts_path)
+                parts = spark.read.parquet(parts_path)
+                if before:
+                    parts = parts.unionByName(spark.read.parquet(P.join(r.gold(), before, "totals", spec.name)))
+                merge_parts(parts, spec).write.parquet(totals_path)
+                finish_gold(spark.read.parquet(totals_path), spec).write.parquet(table)
         finally:
             rows.unpersist()
+        releases.publish(Release(version, before, batch_id))
 
     return handle
 
@@ -271,17 +305,16 @@ def start_gold(
     trigger: str | None = None,
     available_now: bool = False,
     max_files_per_trigger: int | None = None,
+    wait: bool = False,
 ) -> StreamingQuery:
     """Stream silver into the four gold tables of a domain."""
     r = P.PipelineRoot(root, domain.name)
-    require_rows(spark, r.layer("silver"), silver_schema(domain), "silver")
+    stream = _upstream(spark, r, "silver", silver_schema(domain), wait, max_files_per_trigger)
     checkpoint = r.checkpoint(f"gold_{mode}")
-    if not P.has_entries(spark, P.join(checkpoint, "offsets")) and P.has_entries(spark, r.gold_state()) and mode == CUMULATIVE:
-        raise SinkConflict(f"gold state under {r.gold_state()} exists but checkpoint {checkpoint} is new")
-    handler = (cumulative_gold_writer if mode == CUMULATIVE else latest_batch_gold_writer)(spark, domain, root)
-    stream = stream_layer(spark, r.layer("silver"), silver_schema(domain), max_files_per_trigger)
+    if not P.has_entries(spark, P.join(checkpoint, "offsets")) and current_release(spark, r.gold()):
+        raise SinkConflict(f"gold tables under {r.gold()} exist but checkpoint {checkpoint} is new")
     writer = (
-        stream.writeStream.foreachBatch(handler)
+        stream.writeStream.foreachBatch(gold_writer(spark, domain, root, mode))
         .option("checkpointLocation", checkpoint)
         .queryName(_name(f"gold_{mode}", domain, r))
     )
@@ -308,13 +341,8 @@ def run_gold(
 def read_gold(spark: SparkSession, domain: Domain, root: str) -> dict[str, DataFrame]:
     """The stored gold tables of a domain, each in its report order."""
     r = P.PipelineRoot(root, domain.name)
-    out = {}
-    for spec in domain.gold:
-        path = r.gold(spec.name)
-        if not P.exists(spark, path):
-            raise LayerUnavailable(f"gold table {spec.name} is missing at {path}")
-        out[spec.name] = ranked(spark.read.parquet(path).select(*spec.columns), spec)
-    return out
+    path = current_path(spark, r.gold())
+    return {spec.name: ranked(spark.read.parquet(P.join(path, spec.name)), spec) for spec in domain.gold}
 
 
 def replay(
@@ -337,44 +365,8 @@ def replay(
     return counts
 
 
-def layer_counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
-    """Small (layer, rows) frame of stored-layer counts."""
-    return spark.createDataFrame(list(counts.items()), "layer string, rows bigint")
-
-
-__all__ = [
-    "CUMULATIVE",
-    "LATEST_BATCH",
-    "Triggers",
-    "read_gold",
-    "replay",
-    "run_gold",
-    "run_layers",
-    "start_gold",
-    "start_pipeline",
-]
-
-
 def stored_copies(spark: SparkSession, root: str, domain: Domain) -> DataFrame:
     """How many times each log row is stored in the landing table (one is right)."""
     r = P.PipelineRoot(root, domain.name)
     landing = read_layer(spark, r.layer("landing"), LANDING_SCHEMA)
     return landing.groupBy("topic", "partition", "offset").count().withColumnRenamed("count", "copies")
-
-
-def land_until_first_batch(spark: SparkSession, domain: Domain, log_path: str, root: str, timeout_s: float = 300) -> None:
-    """Start the landing query on a short trigger and stop it as soon as one
-    batch with input is committed, wherever the rest of the log stands."""
-    r = P.PipelineRoot(root, domain.name)
-    query = start_landing(stream_log(spark, log_path, 1), r, domain, trigger="1 second")
-    deadline = time.monotonic() + timeout_s
-    try:
-        while time.monotonic() < deadline:
-            if any(p.get("numInputRows", 0) > 0 for p in query.recentProgress):
-                return
-            if query.exception() is not None:
-                raise RuntimeError(str(query.exception()))
-            time.sleep(0.2)
-        raise TimeoutError("landing committed no batch in time")
-    finally:
-        query.stop()

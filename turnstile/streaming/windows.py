@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from turnstile import paths as P
 from turnstile.domains import Domain
 from turnstile.operators.layers import silver_schema
-from turnstile.sources.layers import read_layer, require_rows, stream_layer
+from turnstile.sources.layers import require_rows, stream_layer
 
 
 def late_event_windows(silver_stream: DataFrame, domain: Domain, delay: str = "1 hour") -> DataFrame:
-    """Hourly event-time revenue windows; rows later than ``delay`` behind the
-    largest event time seen in earlier micro-batches are dropped.
+    """Hourly event-time revenue windows without rows that arrive too late.
 
-    Append mode emits a window once the watermark passes its end, so each
-    window is written exactly once and the state for closed windows is freed.
+    A window closes, and its state is freed, when a batch has seen an event more
+    than ``delay`` after its end. Rows for it are dropped from the batch after the
+    next one on, as Spark filters by the watermark of the batch before.
     """
     ts = domain.time_col
     return (
@@ -37,27 +37,32 @@ def run_late_event_windows(
     domain: Domain,
     root: str,
     delay: str = "1 hour",
-    max_files_per_trigger: int | None = 1,
-    timeout_s: float | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Bounded run over a pipeline root's silver table; returns the stored windows."""
+    """Bounded run over a pipeline root's silver table; returns the stored windows.
+
+    Every batch stores the windows it changed, so those still open at the end are
+    there too. The last state of each window counts.
+    """
     r = P.PipelineRoot(root, domain.name)
     require_rows(spark, r.layer("silver"), silver_schema(domain), "silver")
     stream = stream_layer(spark, r.layer("silver"), silver_schema(domain), max_files_per_trigger)
+    windows = late_event_windows(stream, domain, delay)
     sink = P.join(root, "windows", domain.name)
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(P.join(sink, f"batch_id={batch_id}"))
+
     query = (
-        late_event_windows(stream, domain, delay)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", sink)
+        windows.writeStream.foreachBatch(store)
+        .outputMode("update")
         .option("checkpointLocation", r.checkpoint("late_windows"))
         .trigger(availableNow=True)
         .start()
     )
-    finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
-    if finished is False:
-        query.stop()
-        raise TimeoutError("late event windows did not drain")
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-    return read_layer(spark, sink)
+    query.awaitTermination()
+    stored = spark.read.parquet(sink)
+    last = F.max(F.struct("batch_id", "events", "revenue", "tickets")).alias("last")
+    return stored.groupBy("window_start", "window_end").agg(last).select(
+        "window_start", "window_end", "last.events", "last.revenue", "last.tickets"
+    )
