@@ -46,6 +46,8 @@ CASES = {
     "movies_weighted_ticket_price": (analytics.movies_weighted_ticket_price, analytics.MOVIES_WEIGHTED_TICKET_PRICE_SQL),
     "movies_hourly_revenue_windows": (analytics.movies_hourly_revenue_windows, analytics.MOVIES_HOURLY_REVENUE_WINDOWS_SQL),
     "movies_customer_retention": (analytics.movies_customer_retention, analytics.MOVIES_CUSTOMER_RETENTION_SQL),
+    "live_session_windows": (analytics.live_session_windows, analytics.LIVE_SESSION_WINDOWS_SQL),
+    "movies_gold_history": (streams.movies_gold_history, streams.MOVIES_GOLD_HISTORY_SQL),
     "weekday_hour_heatmap": (analytics.weekday_hour_heatmap, analytics.WEEKDAY_HOUR_HEATMAP_SQL),
     "movies_bookings_upsert": (streams.movies_bookings_upsert, analytics.MOVIES_BOOKINGS_UPSERT_SQL),
     "movies_distinct_users_per_movie": (analytics.movies_distinct_users_per_movie, analytics.MOVIES_DISTINCT_USERS_PER_MOVIE_SQL),
@@ -79,7 +81,7 @@ def norm(v):
 def duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in ("booking_log", "match_log", "show_log", "offset_commits"):
+    for t in ("booking_log", "match_log", "show_log", "offset_commits", "ingest_batches"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 

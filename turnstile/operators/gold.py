@@ -11,6 +11,8 @@ input partition.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,7 +41,8 @@ def gold_columns(domain: Domain) -> list[str]:
     return sorted({c for spec in domain.gold for c in [spec.key] + [m.column for m in spec.measures if m.column]})
 
 
-def _part_exprs(spec: GoldSpec) -> list[Column]:
+def part_expressions(spec: GoldSpec) -> list[Column]:
+    """Aggregates over silver rows that give the parts."""
     exprs = []
     for name in part_columns(spec):
         if name == COUNT_PART:
@@ -51,7 +54,7 @@ def _part_exprs(spec: GoldSpec) -> list[Column]:
 
 def gold_parts(silver: DataFrame, spec: GoldSpec) -> DataFrame:
     """Per group: summed parts and row count over silver rows."""
-    return silver.groupBy(spec.key).agg(*_part_exprs(spec))
+    return silver.groupBy(spec.key).agg(*part_expressions(spec))
 
 
 def merge_parts(parts: DataFrame, spec: GoldSpec) -> DataFrame:
@@ -61,10 +64,10 @@ def merge_parts(parts: DataFrame, spec: GoldSpec) -> DataFrame:
     )
 
 
-def finish_gold(parts: DataFrame, spec: GoldSpec, stamp: Column | None = None) -> DataFrame:
-    """Measures from parts, in the spec's column order, plus the update stamp."""
+def finish_gold(parts: DataFrame, spec: GoldSpec, stamp: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Columns to ``keep``, then the measures from parts in the spec's order, plus the update stamp."""
     stamp = F.current_timestamp() if stamp is None else stamp
-    cols: list[Column] = [F.col(spec.key)]
+    cols: list[Column] = [F.col(c) for c in (*keep, spec.key)]
     for m in spec.measures:
         if m.kind == "count":
             cols.append(F.col(COUNT_PART).alias(m.name))

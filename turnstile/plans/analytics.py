@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from turnstile.domains import DOMAINS, IPL, LIVE, MOVIES
 from turnstile.operators import analytics as A
 from turnstile.operators.layers import keep_valid, silver_columns
+from turnstile.operators.sessions import sale_sessions
 from turnstile.plans import duckdb_sql as S
 from turnstile.plans.inputs import silver_of
 
@@ -62,6 +63,11 @@ def movies_hourly_revenue_windows(spark: SparkSession, data_dir: str) -> DataFra
     return A.hourly_windows(silver_of(spark, data_dir, MOVIES), MOVIES)
 
 
+def live_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each artist's bursts of sales, at least six quiet hours apart."""
+    return sale_sessions(silver_of(spark, data_dir, LIVE), LIVE, "artist")
+
+
 def movies_customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cinema customers who book again, per month of first booking and month since."""
     return A.retention(silver_of(spark, data_dir, MOVIES), MOVIES, "user")
@@ -153,6 +159,15 @@ MOVIES_HOURLY_REVENUE_WINDOWS_SQL = S.with_layers(
     "CAST(sum(total_amount) AS BIGINT) AS revenue, CAST(sum(seats) AS BIGINT) AS seats "
     "FROM movies_silver WHERE booking_timestamp IS NOT NULL GROUP BY ALL",
 )
+LIVE_SESSION_WINDOWS_SQL = S.with_layers(
+    (LIVE,),
+    "SELECT artist, min(t) AS session_start, max(t) AS session_end, count(*) AS sales, "
+    "CAST(sum(tickets) AS BIGINT) AS tickets, CAST(sum(total_revenue) AS BIGINT) AS revenue FROM ("
+    "SELECT *, sum(CASE WHEN t - before <= INTERVAL 6 HOUR THEN 0 ELSE 1 END) OVER (PARTITION BY artist ORDER BY t, before NULLS FIRST "
+    "ROWS UNBOUNDED PRECEDING) AS session FROM (SELECT *, event_timestamp AS t, "
+    "lag(event_timestamp) OVER (PARTITION BY artist ORDER BY event_timestamp) AS before "
+    "FROM live_silver WHERE event_timestamp IS NOT NULL)) GROUP BY artist, session",
+)
 MOVIES_CUSTOMER_RETENTION_SQL = S.with_layers(
     (MOVIES,),
     "SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since, "

@@ -17,20 +17,24 @@ from turnstile.operators.analytics import union_all
 from turnstile.operators.feeds import as_log_records, encode_messages
 from turnstile.operators.forecast import daily_counts, trend_forecast
 from turnstile.operators.gold import gold_columns, gold_table, report_rows
+from turnstile.operators.history import gold_history, with_batch
 from turnstile.operators.layers import (
     LANDING_SCHEMA,
     REJECTS_SCHEMA,
     bronze_schema,
+    keep_valid,
+    silver_columns,
     silver_schema,
     to_bronze,
     to_landing,
     to_rejects,
     to_silver,
 )
+from turnstile.operators.repair import repair_rejects
 from turnstile.plans import duckdb_sql
 from turnstile.plans.analytics import UPSERT_ORDER, upsert_rows
-from turnstile.plans.inputs import landing_of, log_of, silver_of
-from turnstile.sources.layers import compact_layer, describe_table, read_layer, require_rows
+from turnstile.plans.inputs import bronze_of, landing_of, log_of, silver_of
+from turnstile.sources.layers import compact_layer, current_path, describe_table, read_layer, require_rows
 from turnstile.sources.logs import stream_log, table_path
 from turnstile.sources.releases import Release, new_version, publish
 from turnstile.streaming import pipeline as S
@@ -289,6 +293,33 @@ def layer_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(described)
 
 
+def rejects_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales recovered from the quarantine of all domains after mending field names and numbers.
+
+    Recovered rows and the remaining rejects are stored and published together, so
+    another run replaces both and recovers no message twice.
+    """
+    root, recovered = P.new_run_root(spark, "repair"), []
+    for d in DOMAINS:
+        home, version = P.join(root, "repaired", d.name), new_version()
+        good, rest = repair_rejects(to_rejects(landing_of(spark, data_dir, d), d), d)
+        good.write.parquet(P.join(home, version, "recovered"))
+        rest.write.parquet(P.join(home, version, "rejects"))
+        publish(spark, home, Release(version))
+        recovered.append(spark.read.parquet(P.join(current_path(spark, home), "recovered")))
+    return union_all(recovered)
+
+
+def movies_gold_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored history of each film's running totals, one row per ingest batch that sold it."""
+    columns = [*silver_columns(MOVIES), "topic", "partition", "offset"]
+    silver = keep_valid(bronze_of(spark, data_dir, MOVIES), MOVIES).select(*columns)
+    batches = spark.read.parquet(table_path(data_dir, "ingest_batches"))
+    path = P.join(P.new_run_root(spark, "movies-history"), "revenue_per_movie")
+    gold_history(with_batch(silver, batches), MOVIES.gold_spec("revenue_per_movie")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def layer_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the booking log into landing, then compact landing's files."""
     root = P.new_run_root(spark, "compaction")
@@ -319,3 +350,13 @@ def movies_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) for the stored-layer counts.
 LAYER_ROW_COUNTS_SQL = duckdb_sql.layer_counts_sql()
+MOVIES_GOLD_HISTORY_SQL = duckdb_sql.with_layers(
+    (MOVIES,),
+    "SELECT b.batch_id, s.movie, CAST(sum(total_amount) AS BIGINT) AS total_revenue, count(*) AS total_bookings, "
+    "CAST((200 * sum(price) + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS avg_ticket_price, "
+    "CAST(sum(seats) AS BIGINT) AS total_seats_sold FROM ("
+    "SELECT *, (SELECT min(i.batch_id) FROM ingest_batches i WHERE i.topic = m.topic "
+    'AND i."partition" = m."partition" AND i.end_offset > m."offset") AS in_batch FROM movies_silver m) s '
+    "JOIN (SELECT DISTINCT batch_id FROM ingest_batches WHERE topic = 'movies') b ON s.in_batch <= b.batch_id "
+    "GROUP BY b.batch_id, s.movie HAVING max(s.in_batch) = b.batch_id",
+)
