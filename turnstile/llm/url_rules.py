@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from turnstile.llm.frames import packed
+
 SWEEP_ROWS = 100_000
 
 RULES = (
@@ -72,7 +74,8 @@ def judge_urls(urls: DataFrame, rules: DataFrame, otherwise: str = "allow") -> D
     verdict ``otherwise``. Repeated urls are judged once and joined back. Columns
     of ``urls`` with the added names are replaced.
     """
-    urls = urls.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))}).drop("rule", "verdict")
+    own = urls.drop("host", "path", "rule", "verdict")
+    urls = own.select(packed(own).alias("row"), url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     stacks = rule_stacks(rules)
     zones = stacks.groupBy("zone").agg(F.max(F.size(F.split("zone", r"\."))).alias("depth"))
     depth = zones.agg(F.coalesce(F.max("depth"), F.lit(0))).first()[0]  # one number
@@ -117,12 +120,8 @@ def judge_urls(urls: DataFrame, rules: DataFrame, otherwise: str = "allow") -> D
             ).alias("best")
         )
     )
-    return (
-        urls.join(found, ["host", "path"], "left")
-        .withColumn("rule", F.col("best.rule"))
-        .withColumn("verdict", F.coalesce("best.verdict", F.lit(otherwise)))
-        .drop("best")
-    )
+    verdict = F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict")
+    return urls.join(found, ["host", "path"], "left").select("row.*", "host", "path", F.col("best.rule").alias("rule"), verdict)
 
 
 def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
