@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from tests import brute
 from turnstile.functions import decode_utf8, parse_payload_time, tidy_text, utc_date, utc_hour, utc_iso_text, utc_weekday
+from turnstile.operators.forecast import trend_forecast
+from turnstile.sources.logs import kafka_options
 
 TIMES = [
     "2026-03-05T10:15:00", "2026-03-05 10:15:00", "2026-03-05T10:15:00.123456", "2026-03-05T10:15:00Z",
@@ -40,3 +42,19 @@ def test_tidy_and_decode(spark):
     raw = [b"ok\xe2\x82\xac", b"\xff", b"a\xe2\x82b", b"", None]
     got = [r[0] for r in spark.createDataFrame([(b,) for b in raw], "b binary").select(decode_utf8(F.col("b"))).collect()]
     assert got == [brute.decode(b) for b in raw]
+
+
+def test_forecast_follows_a_hand_worked_trend(spark):
+    day = lambda d: dt.date(2026, 3, d)
+    daily = spark.createDataFrame([("rising", day(d), d) for d in (1, 2, 3, 4)] + [("once", day(1), 4)], "movie string, day date, n long")
+    got = {r["movie"]: r for r in trend_forecast(daily, "movie", F.lit(day(1)), F.lit(day(4))).collect()}
+    assert abs(got["rising"]["forecast"] - 5) < 1e-9 and got["rising"]["forecast_date"] == day(5)
+    # 4, 0, 0, 0: mean 1 and slope -1.2 would lead below zero.
+    assert got["once"]["forecast"] == 0 and abs(got["once"]["trend_per_day"] + 1.2) < 1e-9
+
+
+def test_kafka_source_starts_at_the_first_offset():
+    options = kafka_options("broker:9092", "movies", 500)
+    assert options["startingOffsets"] == "earliest" and options["failOnDataLoss"] == "false"
+    assert options["subscribe"] == "movies" and options["maxOffsetsPerTrigger"] == "500"
+    assert "maxOffsetsPerTrigger" not in kafka_options("broker:9092", "movies")
