@@ -42,3 +42,15 @@ def test_neighbours_recall_and_scores(spark):
     assert hits >= 0.9 * 5 * len(right)
     assert all(abs(s - cosine(vectors[q], vectors[i])) < 1e-12 for q, found in got.items() for i, s in found)
     assert neighbours.nearest_neighbours(df.limit(0), F.lit(True), 5).count() == 0
+
+
+def test_neighbours_recall_with_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_VECTORS", 4)  # as many lists as a far larger table has
+    vectors = np.random.default_rng(3).normal(size=(6000, 64))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<double>")
+    got = ranked(neighbours.nearest_neighbours(df, F.col("vec_id") % 50 == 0, 5).collect())
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    near = vectors[::50] @ vectors.T
+    near[np.arange(120), np.arange(0, 6000, 50)] = -1
+    right = np.argsort(-near, axis=1)[:, :5]
+    assert sum(len({i for i, _ in got[50 * q]} & set(best)) for q, best in enumerate(right.tolist())) >= 0.9 * 5 * 120

@@ -5,28 +5,34 @@ lists are of like size. They stay in memory with a graph of their neighbours, an
 a greedy walk finds the nearest ones. Each vector enters the list of its nearest
 centroid and of those that are hardly farther, so neighbours across a boundary
 still share a list. A query reads the lists whose centroids are within a ratio of
-the distance to its nearest one, and scores their vectors exactly.
+the distance to its nearest one, and scores their vectors exactly. How wide that
+ratio must be depends on the size and shape of the table, so it is taken from the
+true neighbours of some of the queries.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnstile.llm.frames import first_rows
 from turnstile.llm.vectors import best_of_each, matrix, top_rows, usable
 
-SAMPLE = 32_768  # vectors that the centroids are fitted on
+SAMPLE = 32_768  # vectors that the centroids are fitted on, or more where there are many lists
+SAMPLE_OF_LIST = 32
+SAMPLE_VALUES = 2**23
 LIST_VECTORS = 256
 MOST_LISTS = 4096  # beyond that, lists grow and are searched in parts
 COPIES = 4
 COPY_RATIO = 1.08
-SEARCH_RATIO = 1.22
+SEARCH_RATIO = 1.22  # at least
+RECALL = 0.95  # share of the trial queries' true neighbours that the search must reach
+TRIALS = 256
 LINKS = 16
 PART_ROWS = 2048
 PLACED = "list int, vec_id long, vector binary"
@@ -43,10 +49,15 @@ class Centroids:
         """Up to ``width`` near centroids of each unit vector with their distances, nearest first.
 
         Walks the graph from evenly spread centroids, always on from the nearest
-        one not yet visited, until all of the ``width`` best are visited.
+        one not yet visited, until all of the ``width`` best are visited. Where that
+        would be a good part of all centroids, it compares with every one.
         """
         n, total = len(vectors), len(self.points)
         width, row = min(width, total), np.arange(n)[:, None]
+        if 8 * width >= total:
+            near = vectors @ self.points.T
+            at = np.argsort(-near, axis=1, kind="stable")[:, :width]
+            return at, np.sqrt(np.maximum(0, 2 - 2 * near[row, at]))
         at = np.tile(np.linspace(0, total - 1, width).astype(np.int64), (n, 1))
         near = vectors @ self.points[at[0]].T
         seen = np.zeros((n, total), dtype=bool)
@@ -94,6 +105,46 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1)[:, None]
 
 
+def lists_of(centroids: Centroids, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest lists of each unit vector, and which of them it enters."""
+    lists, distance = centroids.nearest(vectors, 16)
+    return lists[:, :COPIES], (distance <= distance[:, :1] * COPY_RATIO + 1e-12)[:, :COPIES]
+
+
+def needed_ratio(df: DataFrame, is_query: Column, k: int, centroids: Centroids, width: int) -> float:
+    """The search ratio that reaches ``RECALL`` of the true neighbours of up to ``TRIALS`` queries."""
+    trials = first_rows(df.filter(is_query), F.xxhash64("vec_id", F.lit("trial")), TRIALS).toPandas()
+    if trials.empty:
+        return SEARCH_RATIO
+    trial_ids, asked = trials["vec_id"].to_numpy(np.int64), unit(matrix(trials["vector"], width, np.float64))
+    far = np.sqrt(np.maximum(0, 2 - 2 * asked @ centroids.points.T))
+    far = (far + 1e-12) / (far.min(axis=1, keepdims=True) + 1e-12)
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best = pd.DataFrame({"query_id": [], "vec_id": [], "score": [], "ratio": []})
+        for batch in batches:
+            ids, vectors = batch["vec_id"].to_numpy(np.int64), unit(matrix(batch["vector"], width, np.float64))
+            near = asked @ vectors.T
+            near[trial_ids[:, None] == ids] = -np.inf
+            top = np.argpartition(-near, min(k, len(ids)) - 1, axis=1)[:, :k]
+            used, place = np.unique(top, return_inverse=True)
+            lists, enters = (x[place.reshape(top.shape)] for x in lists_of(centroids, vectors[used]))
+            row = np.arange(len(asked))[:, None]
+            ratio = np.where(enters, far[row[:, :, None], lists], np.inf).min(axis=2)
+            found = {"query_id": np.repeat(trial_ids, top.shape[1]), "vec_id": ids[top].ravel(), "score": near[row, top].ravel(), "ratio": ratio.ravel()}
+            found = pd.DataFrame(found)[near[row, top].ravel() > -np.inf]
+            best = pd.concat([best, found]) if len(best) else found
+            best = best.sort_values("score", ascending=False).drop_duplicates(["query_id", "vec_id"]).groupby("query_id").head(k)
+        yield best
+
+    true = df.mapInPandas(compare, "query_id long, vec_id long, score double, ratio double")
+    true = true.groupBy("query_id", "vec_id").agg(F.max(F.struct("score", "ratio")).alias("best"))
+    order = Window.partitionBy("query_id").orderBy(F.desc("best.score"), "vec_id")
+    true = true.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    ratios = [r[0] for r in true.select("best.ratio").collect()]  # ``k`` of each trial query
+    return max([SEARCH_RATIO, *np.quantile(ratios, [RECALL], method="higher")]) if ratios else SEARCH_RATIO
+
+
 def nearest_neighbours(df: DataFrame, is_query: Column, k: int) -> DataFrame:
     """About the ``k`` nearest other vectors of every query by cosine.
 
@@ -107,17 +158,24 @@ def nearest_neighbours(df: DataFrame, is_query: Column, k: int) -> DataFrame:
     nonzero = F.exists("vector", lambda x: x != 0)
     df = df.filter(F.col("vec_id").isNotNull() & usable(F.col("vector")) & nonzero).select("vec_id", "vector")
     width, rows = df.agg(F.coalesce(F.max(F.size("vector")), F.lit(1)), F.count(F.lit(1))).first()
-    sample = first_rows(df, F.xxhash64("vec_id"), SAMPLE).toPandas()  # bounded by SAMPLE
+    count = max(1, min(MOST_LISTS, rows // LIST_VECTORS))
+    enough = max(SAMPLE, min(SAMPLE_OF_LIST * count, SAMPLE_VALUES // max(1, width)))
+    sample = first_rows(df, F.xxhash64("vec_id"), enough).toPandas()  # bounded by SAMPLE or SAMPLE_VALUES
     fitted = unit(matrix(sample["vector"], width, np.float64)) if rows else np.eye(1, width)
-    centroids = fit_centroids(fitted, max(1, min(MOST_LISTS, rows // LIST_VECTORS)))
+    centroids = fit_centroids(fitted, count)
+    ratio = needed_ratio(df, is_query, k, centroids, width)
+
+    def to_search(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        lists, distance = centroids.nearest(vectors, len(centroids.points))
+        return lists, distance <= distance[:, :1] * ratio + 1e-9
 
-    def place(batches: Iterator[pd.DataFrame], beam: int, ratio: float, copies: int) -> Iterator[pd.DataFrame]:
+    def place(batches: Iterator[pd.DataFrame], choose: Callable) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 1024):
                 ids = batch["vec_id"].to_numpy(np.int64)[at : at + 1024]
                 vectors = matrix(batch["vector"][at : at + 1024], width, np.float64)
-                lists, distance = centroids.nearest(unit(vectors), beam)
-                row, column = np.nonzero((distance <= distance[:, :1] * ratio + 1e-12)[:, :copies])
+                lists, chosen = choose(unit(vectors))
+                row, column = np.nonzero(chosen)
                 packed = np.array([v.tobytes() for v in vectors], dtype=object)
                 yield pd.DataFrame({"list": lists[row, column], "vec_id": ids[row], "vector": packed[row]})
 
@@ -146,8 +204,8 @@ def nearest_neighbours(df: DataFrame, is_query: Column, k: int) -> DataFrame:
         return rows.select("list", F.col("all.vec_id").alias(ids), F.col("all.vector").alias(vectors))
 
     queries = df.filter(is_query).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    asked = queries.mapInPandas(lambda b: place(b, 256, SEARCH_RATIO, 256), PLACED)
-    lists = df.mapInPandas(lambda b: place(b, 16, COPY_RATIO, COPIES), PLACED)
+    asked = queries.mapInPandas(lambda b: place(b, to_search), PLACED)
+    lists = df.mapInPandas(lambda b: place(b, lambda v: lists_of(centroids, v)), PLACED)
     pairs = in_parts(lists, "ids", "vectors").join(in_parts(asked, "query_ids", "queries"), "list")
     return best_of_each(pairs.mapInPandas(search, "query_id long, vec_id long, score double"), k)
 
