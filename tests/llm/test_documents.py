@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import sentencepiece
 from xxhash import xxh64_intdigest
 
@@ -69,8 +70,6 @@ def test_near_fingerprints_always_meet():
     for i in range(len(near)):
         for b in rng.choice(64, 4, replace=False):
             near[i] ^= np.uint64(1) << np.uint64(b)
-    import pandas as pd
-
     def anchors(values):
         out = pd.concat(simhash.at_anchors(iter([pd.DataFrame({"fingerprint": values.view(np.int64)})]), 4))
         return {v: set(g["anchor"]) for v, g in out.groupby("fingerprint")}
@@ -89,14 +88,15 @@ def test_one_of_each_group_stays(spark):
     assert simhash.keep_one_of_each(docs.limit(0)).count() == 0
 
 
-def test_schedule_stays_within_a_block():
-    weights = {"a": 0.61, "b": 0.3, "c": 0.08, "d": 0.01}
-    parts = mixing.parts_of_period(weights)
-    slots = mixing.pfair_slots(parts)
-    assert sorted(x for s in slots.values() for x in s) == list(range(mixing.PERIOD))
-    for s, taken in slots.items():
-        given = np.cumsum(np.isin(np.arange(mixing.PERIOD), taken))
-        assert np.abs(given - np.arange(1, mixing.PERIOD + 1) * parts[s] / mixing.PERIOD).max() < 1
+def test_schedule_stays_within_a_block_of_exact_targets():
+    for others in (3, 20, 256):
+        weights = np.array([0.5, *np.arange(1, others + 1) / (others * (others + 1))])
+        rows = np.ceil(weights * 1_000_000).astype(int)
+        slots = pd.concat(mixing.pfair_slots(rows, weights, 16))
+        slots = slots[: int(len(slots) * 0.99)]  # all sources still have rows
+        places = np.arange(1, len(slots) + 1)
+        for s, w in enumerate(weights):
+            assert np.abs(np.cumsum(slots["source"] == s) - places * w).max() < 1
 
 
 def test_mix_places_every_row_once(spark):

@@ -1,148 +1,103 @@
 """Mixing sources to target weights by Pfair scheduling.
 
-Every source is cut into blocks of documents. With weight w its k-th block may
-not start before slot floor(k / w) and must be out by slot ceil((k + 1) / w);
-taking the released block with the earliest deadline keeps every source within
-one block of its target at every point. Weights are parts of a fixed period, so
-one period's schedule, worked out once, repeats for any amount of data. When a
-source runs out, a new phase begins in which the others share its weight.
+Every source is cut into blocks of documents. On a clock that gives a source of
+weight w its k-th block between k / w and (k + 1) / w, a block is released when its
+time begins and due when it ends. Taking the released block that is due first keeps
+every source within one block of its exact target at every point, however long the
+data. When a source runs out, the clock runs faster and the others share its weight.
 """
 
 from __future__ import annotations
 
 import heapq
-from dataclasses import dataclass
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.llm.frames import packed, rank_in_group
 
 BLOCK_ROWS = 16
-PERIOD = 1024
-NAMED_SOURCES = 256
-
-
-@dataclass(frozen=True)
-class Phase:
-    """A stretch of slots in which the same sources take part."""
-
-    first_slot: int
-    first_block: dict[str, int]
-    slots: dict[str, list[int]]
-
-
-def parts_of_period(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Whole parts of ``period`` nearest to ``weights``, one at least for each source."""
-    total = sum(weights.values())
-    exact = {s: w / total * (period - len(weights)) for s, w in weights.items()}
-    parts = {s: 1 + int(x) for s, x in exact.items()}
-    spare = period - sum(parts.values())
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[:spare]:
-        parts[s] += 1
-    return parts
-
-
-def pfair_slots(parts: dict[str, int]) -> dict[str, list[int]]:
-    """The slots of one period that each source gets, by earliest deadline first."""
-    period = sum(parts.values())
-    slots: dict[str, list[int]] = {s: [] for s in parts}
-    waiting = sorted((0, s) for s in parts)
-    ready: list[tuple[int, str]] = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
+CHUNK = 65_536  # slots handed on at a time
+
+
+def pfair_slots(rows: np.ndarray, weights: np.ndarray, block_rows: int = BLOCK_ROWS) -> Iterator[pd.DataFrame]:
+    """All slots in order: ``source``, its ``block``, ``phase`` and the ``start`` among all rows.
+
+    Source i has ``rows[i]`` rows, one at least, and the positive weight
+    ``weights[i]``. Its last block may be short and then takes up no more than its
+    rows. A phase ends when a source runs out.
+    """
+    ends = rows / weights
+    order = np.argsort(ends, kind="stable")
+    speeds = np.cumsum(weights[order][::-1])[::-1]  # of all sources that have not run out
+    marks = np.cumsum(speeds * np.diff(ends[order], prepend=0.0)).tolist()  # rows placed when each one does
+    clock, speeds = ends[order].tolist(), speeds.tolist()
+    left, share, done = rows.tolist(), weights.tolist(), [0] * len(rows)
+    waiting = [(0.0, s) for s in range(len(left))]
+    ready: list[tuple[float, int]] = []
+    found, at, phase, last = [], 0, 0, len(left) - 1
+    while waiting or ready:
+        while phase < last and marks[phase] <= at + block_rows:
+            phase += 1
+        now = (clock[phase] - (marks[phase] - at - block_rows) / speeds[phase]) * (1 - 1e-12)
+        while waiting and (waiting[0][0] < now or not ready):
             _, s = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(len(slots[s]) + 1) * period // parts[s]), s))
+            heapq.heappush(ready, (min(done[s] + block_rows, left[s]) / share[s], s))
         _, s = heapq.heappop(ready)
-        slots[s].append(slot)
-        if len(slots[s]) < parts[s]:
-            heapq.heappush(waiting, (len(slots[s]) * period // parts[s], s))
-    return slots
-
-
-def phases(blocks: dict[str, int], weights: dict[str, float], period: int = PERIOD) -> list[Phase]:
-    """The whole schedule; each phase ends when a source has no block left."""
-    done = dict.fromkeys(blocks, 0)
-    out, start = [], 0
-    while active := {s: weights[s] for s in blocks if done[s] < blocks[s]}:
-        slots = pfair_slots(parts_of_period(active, period))
-        out.append(Phase(start, {s: done[s] for s in active}, slots))
-        last = {s: divmod(blocks[s] - done[s] - 1, len(slots[s])) for s in active}
-        length = min(turn * period + slots[s][i] for s, (turn, i) in last.items()) + 1
-        turns, rest = divmod(length, period)
-        for s in active:
-            done[s] += turns * len(slots[s]) + sum(x < rest for x in slots[s])
-        start += length
-    return out
-
-
-def tempered_weights(df: DataFrame, power: float = 0.5, named: int = NAMED_SOURCES) -> dict[str, float]:
+        found.append((s, done[s] // block_rows, phase, at))
+        size = min(block_rows, left[s] - done[s])
+        at, done[s] = at + size, done[s] + size
+        if done[s] < left[s]:
+            heapq.heappush(waiting, (done[s] / share[s], s))
+        if len(found) == CHUNK or not (waiting or ready):
+            yield pd.DataFrame(found, columns=["source", "block", "phase", "start"])
+            found = []
+
+
+def tempered_weights(df: DataFrame, power: float = 0.5) -> DataFrame:
     """Target weights by size to a power below 1, so that small sources gain.
 
-    The ``named`` largest sources get a weight each. All others, and rows
-    without a source, are mixed as one more source under the weight of ``""``.
+    Every source has its own (columns ``source``, ``weight``). Rows without a
+    source are one more, named ``""``.
     """
-    sizes = df.filter("source <> ''").groupBy("source").count()
-    top = sizes.orderBy(F.desc("count"), "source").limit(named).collect()  # at most ``named`` rows
-    rest = df.count() - sum(r["count"] for r in top)
-    return {r["source"]: float(r["count"]) ** power for r in top} | {"": float(max(1, rest)) ** power}
+    sizes = df.groupBy(F.coalesce("source", F.lit("")).alias("source")).count()
+    return sizes.select("source", F.pow("count", F.lit(power)).alias("weight"))
 
 
-def mix_sources(df: DataFrame, weights: dict[str, float], block_rows: int = BLOCK_ROWS) -> DataFrame:
+def mix_sources(df: DataFrame, weights: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Place every row of ``df`` in one order that follows ``weights``.
 
-    ``df`` has a column ``source``; rows of sources without a weight are mixed
-    under the weight of ``""``. Returns the row in a struct ``row`` with
+    ``df`` has a column ``source``, ``weights`` has a positive ``weight`` for each
+    ``source``; null counts as ``""``. Returns the row in a struct ``row`` with
     ``phase``, ``slot`` (of its block) and ``position``, by which the rows are to
     be read. No row is dropped or repeated. Inside a source the order is a
     shuffle that depends on the rows alone. An empty input gives an empty result.
     """
-    spark = df.sparkSession
-    named = [s for s in weights if s]
-    pool = F.when(F.col("source").isin(named), F.col("source")).otherwise("") if named else F.lit("")
-    rows = df.select(packed(df).alias("row"), pool.alias("pool")).withColumn(
+    rows = df.select(packed(df).alias("row"), F.coalesce("source", F.lit("")).alias("pool")).withColumn(
         "order", F.xxhash64("row").bitwiseAND(2**63 - 1)
     )
-    counts = {r["pool"]: r["count"] for r in rows.groupBy("pool").count().collect()}  # one row per weight
-    plan = phases({s: -(-n // block_rows) for s, n in counts.items()}, {"": 1.0} | weights)
-
-    # A source takes part from the first phase until it runs out. Both tables are
-    # bounded by the number of weights, not by the data.
-    courses = spark.createDataFrame(
-        [
-            (s, [p.first_block[s] for p in plan if s in p.slots], [len(p.slots[s]) for p in plan if s in p.slots])
-            for s in counts
-        ],
-        "for_pool string, first_blocks array<long>, shares array<long>",
-    )
-    turns = spark.createDataFrame(
-        [
-            (s, n, i, p.first_slot + slot)
-            for n, p in enumerate(plan)
-            for s, slots in p.slots.items()
-            for i, slot in enumerate(slots)
-        ],
-        "of_pool string, of_phase int, of_turn long, first_slot long",
-    )
-    placed = (
-        rank_in_group(rows, "pool", "order", sum(counts.values()))
-        .withColumn("block", F.floor(F.col("rank") / block_rows))
-        .join(F.broadcast(courses), F.col("pool") == F.col("for_pool"))
-        .withColumn("phase", F.size(F.filter("first_blocks", lambda b: b <= F.col("block"))) - 1)
-        .withColumn("since", F.col("block") - F.get("first_blocks", F.col("phase")))
-        .withColumn("share", F.get("shares", F.col("phase")))
-        .withColumn("turn", F.col("since") % F.col("share"))
-        .join(
-            F.broadcast(turns),
-            (F.col("pool") == F.col("of_pool"))
-            & (F.col("phase") == F.col("of_phase"))
-            & (F.col("turn") == F.col("of_turn")),
-        )
-    )
-    slot = F.col("first_slot") + F.floor(F.col("since") / F.col("share")) * PERIOD
-    return placed.select(
-        "row", "phase", slot.alias("slot"), (slot * block_rows + F.col("rank") % block_rows).alias("position")
-    )
+    sizes = rows.groupBy("pool").count().join(weights.withColumnRenamed("source", "pool"), "pool", "left")
+
+    def schedule(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        table = pd.concat([pd.DataFrame({"pool": [], "count": [], "weight": []}), *batches]).sort_values("pool")
+        if table.empty:
+            return
+        if not (table["weight"] > 0).all():
+            raise ValueError("every source needs a positive weight")
+        names, slot = table["pool"].to_numpy(), 0
+        for slots in pfair_slots(table["count"].to_numpy(np.int64), table["weight"].to_numpy(np.float64), block_rows):
+            slots = slots.assign(of_pool=names[slots["source"]], slot=np.arange(slot, slot + len(slots)))
+            yield slots.drop(columns="source")
+            slot += len(slots)
+
+    # One task reads a row for each source and deals out slots, never documents.
+    plan = sizes.repartition(1).mapInPandas(schedule, "of_pool string, block long, phase long, slot long, start long")
+    placed = rank_in_group(rows, "pool", "order", df.count()).withColumn("own_block", F.floor(F.col("rank") / block_rows))
+    placed = placed.join(plan, (F.col("pool") == F.col("of_pool")) & (F.col("own_block") == F.col("block")))
+    return placed.select("row", "phase", "slot", (F.col("start") + F.col("rank") % block_rows).alias("position"))
 
 
 def in_mixed_order(docs: DataFrame) -> DataFrame:
