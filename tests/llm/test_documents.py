@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pandas as pd
 import sentencepiece
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 import corpus_pipeline
@@ -107,6 +108,15 @@ def test_mix_places_every_row_once(spark):
     assert mixing.in_mixed_order(docs.limit(0)).count() == 0
 
 
+def test_mix_gives_each_small_source_its_own_weight(spark):
+    names = F.when(F.col("id") < 4000, "large").otherwise(F.concat(F.lit("small"), F.col("id") % 400))
+    docs = spark.range(8000).select("id", names.alias("source"))  # 400 small sources of 10 rows each
+    got = mixing.mix_sources(docs, mixing.tempered_weights(docs)).orderBy("position").select("row.source", "position").collect()
+    assert [r["position"] for r in got] == list(range(8000))
+    large = sum(r["source"] == "large" for r in got[:2000])
+    assert abs(large - 2000 * 4000**0.5 / (4000**0.5 + 400 * 10**0.5)) < 16
+
+
 def test_shards_are_exact_and_uniform(spark):
     got = sharding.shard_uniformly(documents(spark, ["same"] * 103), 8).select("shard", "slot").collect()
     sizes = {}
