@@ -178,6 +178,20 @@ def test_languages_of_held_out_texts(spark):
     assert all(r["truth"] == r["language"] for r in got)
 
 
+def test_every_language_gets_a_model(spark):
+    pick = random.Random(4)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    codes = [a + b for a in letters for b in letters][:299] + ["zh"]
+    words = {x: ["".join(pick.choice(letters) for _ in range(6)) for _ in range(8)] for x in codes}
+    say = lambda x: " ".join(pick.choice(words[x]) for _ in range(30))
+    labels = lambda x: (x, x.upper(), f"{x}-XX")
+    docs = spark.createDataFrame([(say(x), y, "a") for x in codes for y in labels(x)], "text string, lang string, source string")
+    model = languages.fit_letters(docs.select("text", F.col("lang").alias("language")))
+    assert model.languages == tuple(sorted(codes))
+    got = languages.in_documents(docs).select("document.lang", "language").collect()
+    assert len(got) == 900 and all(r["language"] == r["lang"].lower()[:2] for r in got)
+
+
 def test_pipeline_on_odd_documents(spark, odd_dir):
     tokens = corpus_pipeline.run(spark, odd_dir)
     assert 0 < tokens.count() < spark.read.parquet(f"{odd_dir}/documents.parquet").count()

@@ -9,15 +9,16 @@ corpus, so a host with few documents says little. Bayes' rule joins the evidence
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from turnstile.llm.frames import first_rows, packed, settle
+from turnstile.llm.frames import packed, settle
 from turnstile.llm.url_rules import url_host
 
 SAMPLE_TEXTS = 500  # of each language, to fit the letter model on
@@ -58,22 +59,58 @@ class LetterModel:
         return (means * (len(found) / (1 + len(found) / TEXT_WEIGHT))).tolist()
 
 
+def language_code(label: Column) -> Column:
+    """The primary code of a language label: ``en`` for ``EN`` and ``en-US``; null if there is none."""
+    code = F.lower(F.regexp_extract(label, r"^\s*([^\s_-]+)", 1))
+    return F.when(code != "", code)
+
+
+def fit_language(texts: pd.DataFrame) -> pd.DataFrame:
+    """Log-likelihoods of the letter triples in one language's texts, and the least average of a text."""
+    found = [triples(t) for t in texts["text"]]
+    counts = np.bincount(np.concatenate(found), minlength=TRIPLES)
+    logs = np.log((counts + 0.05) / (counts.sum() + 0.05 * TRIPLES))
+    least = min((logs[f].mean() for f in found if len(f) >= 20), default=np.inf)
+    return pd.DataFrame({"language": texts["language"].iloc[:1], "logs": [logs.tobytes()], "least": [least]})
+
+
 def fit_letters(labelled: DataFrame, sample: int = SAMPLE_TEXTS) -> LetterModel:
-    """Fit on up to ``sample`` texts of each language (columns ``text``, ``language``)."""
-    labelled = labelled.filter("language <> '' and text <> ''").select("language", "text")
-    languages = [r[0] for r in labelled.select("language").distinct().orderBy("language").limit(256).collect()]
-    of = {x: first_rows(labelled.filter(F.col("language") == x), F.xxhash64("text"), sample) for x in languages}
-    texts = {x: [r["text"] for r in rows.collect()] for x, rows in of.items()}  # ``sample`` rows each
-    counts = np.stack([np.bincount(np.concatenate([triples(t) for t in texts[x]]), minlength=TRIPLES) for x in languages] or [np.ones(TRIPLES)])
-    logs = np.log((counts + 0.05) / (counts.sum(axis=1, keepdims=True) + 0.05 * TRIPLES)).T
-    means = [logs[found, i].mean() for i, x in enumerate(languages) for t in texts[x] if len(found := triples(t)) >= 20]
-    return LetterModel(tuple(languages or ["und"]), logs, min(means, default=-np.inf) - MARGIN)
+    """Fit on up to ``sample`` different texts of each language (columns ``text``, ``language``)."""
+    labelled = labelled.select(language_code(F.col("language")).alias("language"), "text", F.xxhash64("text").alias("key"))
+    labelled = labelled.filter("language is not null and text <> ''")
+    first = Window.partitionBy("language").orderBy("key")
+    chosen = labelled.select("language", "key").distinct().withColumn("place", F.row_number().over(first))
+    chosen = chosen.filter(F.col("place") <= sample).drop("place")  # ``sample`` numbers for each language
+    texts = labelled.join(F.broadcast(chosen), ["language", "key"]).groupBy("language", "key").agg(F.min("text").alias("text"))
+    fitted = texts.groupBy("language").applyInPandas(fit_language, "language string, logs binary, least double")
+    models = sorted(fitted.collect())  # one row for each language
+    if not models:
+        return LetterModel(("und",), np.full((TRIPLES, 1), -np.log(TRIPLES)), -np.inf)
+    least = min(r["least"] for r in models)
+    logs = np.stack([np.frombuffer(r["logs"]) for r in models], axis=1)
+    return LetterModel(tuple(r["language"] for r in models), logs, least - MARGIN if least < np.inf else -np.inf)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, not for each element of an array."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def total_of(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
 
 
 def posterior(logs: Column) -> Column:
     """Probabilities from unscaled log-probabilities."""
-    grown = F.transform(logs, lambda x: F.exp(x - F.array_max(logs)))
-    return F.transform(grown, lambda x: x / F.aggregate(grown, F.lit(0.0), lambda a, b: a + b))
+    grown = let(F.array_max(logs), lambda most: F.transform(logs, lambda x: F.exp(x - most)))
+    return let(grown, lambda g: let(total_of(g), lambda t: F.transform(g, lambda x: x / t)))
+
+
+def summed(df: DataFrame, shares: str, *keys: str) -> DataFrame:
+    """The arrays ``shares`` added up place by place for each value of ``keys``, as ``sums``."""
+    parts = df.select(*keys, F.posexplode(shares).alias("at", "part")).groupBy(*keys, "at").agg(F.sum("part").alias("part"))
+    parts = parts.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("at", "part"))).alias("parts"))
+    return parts.select(*keys, F.col("parts.part").alias("sums"))
 
 
 def joined(df: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -96,30 +133,28 @@ def identify_languages(df: DataFrame, model: LetterModel) -> DataFrame:
         return texts.map(model.scores)
 
     known = lambda c: F.when(F.trim(c) != "", F.lower(F.trim(c)))
-    rows = df.select(packed(df).alias("row"), known(F.col("declared")).alias("declared"), known(F.col("host")).alias("host"))
+    rows = df.select(packed(df).alias("row"), language_code(F.col("declared")).alias("declared"), known(F.col("host")).alias("host"))
     rows = rows.withColumn("suffix", F.when(F.contains("host", F.lit(".")), F.substring_index("host", ".", -1)))
     rows = rows.withColumn("logs", letter_scores("row.text"))
 
     # What the texts alone say, summed up for each value of the other evidence.
-    share = F.col("share")
-    sums = F.array(*[F.coalesce(F.sum(share[i]), F.lit(0.0)) for i in range(n)]).alias("sums")
     told = rows.filter("size(logs) > 0").select("declared", "host", "suffix", posterior(F.col("logs")).alias("share"))
-    told = settle(told.groupBy("declared", "host", "suffix").agg(sums).withColumnRenamed("sums", "share"))
-    total = np.array(told.agg(sums).first()[0]) + 1.0  # one number for each language
+    told = settle(summed(told, "share", "declared", "host", "suffix"))
+    total = np.array(summed(told, "sums").first()[0] or [0.0] * n) + 1.0  # one number for each language
     overall = F.array(*[F.lit(float(x)) for x in total / total.sum()])
-    size = lambda c: F.aggregate(c, F.lit(0.0), lambda a, b: a + b)
 
     def likelihood(key: str) -> DataFrame:
         """log P(value | language), smoothed towards a value that tells nothing."""
-        table = told.filter(F.col(key).isNotNull()).groupBy(key).agg(sums)
+        table = summed(told.filter(F.col(key).isNotNull()), "sums", key)
         even = F.zip_with("sums", overall, lambda s, p: (s + SMOOTHING * p) / p)
-        return table.select(key, F.transform(even, lambda x: F.log(x / (size(F.col("sums")) + SMOOTHING))).alias(f"of_{key}"))
+        logs = let(total_of(F.col("sums")) + SMOOTHING, lambda t: F.transform(even, lambda x: F.log(x / t)))
+        return table.select(key, logs.alias(f"of_{key}"))
 
     parent = F.when(F.contains("host", F.lit(".")), F.expr("substring(host, instr(host, '.') + 1)"))
-    hosts = told.filter("host is not null").groupBy("host").agg(sums).withColumn("parent", parent)
-    smooth = lambda own, prior: F.zip_with(own, prior, lambda s, p: (s + SMOOTHING * p) / (size(own) + SMOOTHING))
-    parents = hosts.groupBy("parent").agg(F.array(*[F.sum(F.col("sums")[i]) for i in range(n)]).alias("above"))
-    parents = parents.filter("parent is not null").select("parent", smooth(F.col("above"), overall).alias("above"))
+    hosts = summed(told.filter("host is not null"), "sums", "host").withColumn("parent", parent)
+    smooth = lambda own, prior: let(total_of(own) + SMOOTHING, lambda t: F.zip_with(own, prior, lambda s, p: (s + SMOOTHING * p) / t))
+    parents = summed(hosts.filter("parent is not null"), "sums", "parent")
+    parents = parents.select("parent", smooth(F.col("sums"), overall).alias("above"))
     priors = hosts.join(parents, "parent", "left").select(
         "host", smooth(F.col("sums"), F.coalesce("above", overall)).alias("prior")
     )
