@@ -192,6 +192,16 @@ def test_every_language_gets_a_model(spark):
     assert len(got) == 900 and all(r["language"] == r["lang"].lower()[:2] for r in got)
 
 
+def test_copies_do_not_fill_a_language_sample(spark):
+    texts = ["copied text of many pages"] * 40 + [f"another text {i}" for i in range(9)]
+    key = lambda t: xxh64_intdigest(t.encode(), 42) ^ 1 << 63  # in the order of signed numbers
+    texts = [min(texts, key=key)] * 40 + sorted(set(texts))
+    labelled = spark.createDataFrame([(t, "en") for t in texts], "text string, language string")
+    fitted = languages.fit_letters(labelled, 10)
+    once = languages.fit_letters(labelled.distinct(), 10)
+    assert np.array_equal(fitted.logs, once.logs) and fitted.logs.max() < 0
+
+
 def test_pipeline_on_odd_documents(spark, odd_dir):
     tokens = corpus_pipeline.run(spark, odd_dir)
     assert 0 < tokens.count() < spark.read.parquet(f"{odd_dir}/documents.parquet").count()
