@@ -165,6 +165,19 @@ def test_article_without_its_surroundings():
     assert articles.main_text(None, {}) == articles.main_text("<p> </p>", {}) == ""
 
 
+def test_article_inside_an_element_named_like_a_site_part():
+    menu, notes = '<div class="menu">Home News</div>', '<div class="comments"><article>I liked this text.</article></div>'
+    part = "<p>The article has these words, and quite a few more of them.</p>"
+    for name in ("wrap has-sidebar", "no-sidebar", "search-results", "layout-sidebar", "comments-open widget"):
+        for article in (f"<article>{part}</article>", f"<main>{part}{notes}</main>", f"<article>{part}</article>{notes}"):
+            page = f'<body>{menu}<div class="{name}">{article}<div class="sidebar">Other pages</div></div></body>'
+            assert articles.main_text(page, {articles.WORD: 1.0}) == part[3:-4]
+    page = f'<body>{menu}<div class="search-results">{part}</div></body>'
+    assert articles.main_text(page, {articles.WORD: 1.0}) == part[3:-4]
+    page = f"<body><main>{part}{notes * 9}</main></body>"
+    assert articles.main_text(page, {articles.WORD: 1.0}) == part[3:-4]
+
+
 def test_languages_of_held_out_texts(spark):
     voices = {"en": "the cat and that dog with this", "de": "der hund und die katze nicht ein", "fr": "le chat est dans une maison avec"}
     pick = random.Random(2)

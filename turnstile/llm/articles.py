@@ -42,6 +42,8 @@ SITE_NAMES = re.compile(
     r"|pagination|pager|popup|modal|toolbar|widget|complementary|contentinfo|search)(?:$|[\s_-])",
     re.I,
 )
+LAYOUT_NAMES = re.compile(r"(?<![^\s_-])(?:has|no|with|without)[_-]\S*", re.I)  # they tell what is beside the element
+READER_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|respond|replies)(?:$|[\s_-])", re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none", re.I)
 MARKED = re.compile(r"role\s*=\s*[\"']?main|itemprop\s*=\s*[\"']?articleBody", re.I)
@@ -56,6 +58,8 @@ class Holder:
     parent: int
     site: bool
     marked: bool
+    article: bool = False  # marked by itself, not by an element around it
+    names: str = ""  # if they are those of a part that serves the site
 
 
 @dataclass
@@ -68,6 +72,46 @@ class Block:
     heading: bool = False
 
 
+def judge_names(holders: list[Holder], blocks: list[Block]) -> None:
+    """Exclude elements with the name of a site part, unless the page's article is inside.
+
+    An element holds the article if it has a marked one and no other stands
+    elsewhere, or if it has most of the page's words.
+    """
+    words, last = [0] * len(holders), list(range(len(holders)))
+    for b in blocks:
+        words[b.holder] += 0 if holders[b.holder].site else len(b.text.split())
+    for i in range(len(holders) - 1, 0, -1):
+        words[holders[i].parent] += words[i]
+        last[holders[i].parent] = max(last[holders[i].parent], last[i])
+    articles = [i for i, h in enumerate(holders) if h.article and words[i]]
+    pending = {i for i, h in enumerate(holders) if h.names and not h.site}
+
+    def free(i: int) -> bool:
+        while i > 0 and i not in pending:
+            i = holders[i].parent
+        return i <= 0
+
+    def elsewhere(i: int, article: int) -> bool:
+        if i <= article <= last[i]:
+            return False
+        if article < i <= last[article]:  # around it: is the article's text mostly outside?
+            outside = words[article] - words[i]
+            return free(article) and outside > (0 if READER_NAMES.search(holders[i].names) else words[i])
+        return free(article)
+
+    for i, h in enumerate(holders):
+        h.site = h.site or (i > 0 and holders[h.parent].site)
+        if i not in pending or h.site:
+            continue
+        holds = any(i <= a <= last[i] for a in articles)
+        most = 2 * words[i] > words[0] and not READER_NAMES.search(h.names)
+        if (holds or most) and not any(elsewhere(i, a) for a in articles):
+            pending.discard(i)
+        else:
+            h.site = True
+
+
 def read_page(html: str) -> tuple[list[Holder], list[Block]]:
     """The page's elements and its blocks in page order."""
     holders, at, blocks = [Holder("page", -1, False, False)], 0, []
@@ -110,11 +154,13 @@ def read_page(html: str) -> tuple[list[Holder], list[Block]]:
             marked = tag in ("article", "main") or bool(MARKED.search(found["more"]))
             inside = holders[at].marked
             site = tag in SITE_TAGS or (tag == "header" and not inside) or bool(HIDDEN.search(found["more"]))
-            site = site or (tag not in ("html", "body", "article", "main") and bool(SITE_NAMES.search(names)))
-            holders.append(Holder(tag, at, holders[at].site or site, inside or marked))
+            names = LAYOUT_NAMES.sub(" ", names)
+            named = tag not in ("html", "body", "article", "main") and SITE_NAMES.search(names)
+            holders.append(Holder(tag, at, holders[at].site or site, inside or marked, marked, names if named else ""))
             at = len(holders) - 1
     parts.append(html[done:])
     close()
+    judge_names(holders, blocks)
     return holders, blocks
 
 
