@@ -35,6 +35,25 @@ def test_only_one_whole_object_counts(spark):
     assert [r["is_object"] for r in route_topics(rows).orderBy("offset").collect()] == [True] + [False] * 7
 
 
+@pytest.mark.parametrize("domain", DOMAINS)
+def test_broken_tails_numbers_and_repeated_names(spark, domain):
+    name, number = domain.fields[0], domain.quantity
+    values = [
+        f'{{"{name}":"a","{number}":2}}] trailing',
+        f'{{"{name}":"a","{number}":2}} ]',
+        f'{{"{name}":"a","{number}":2,"x":NaN}}',
+        f'{{"{name}":"a","{number}":2}}}} trailing',
+        f'{{"{name}":"a","x":{{"k":1,"k":2}},"{number}":2}}',
+        f'{{"{name}":"a","x":[{{"k":1}}],"{number}":2}}',
+    ]
+    rows = log(spark, *values)
+    got = to_bronze(to_landing(rows), domain).orderBy("offset").collect()
+    assert [(r[name], r[number]) for r in got] == [(None, None)] * 4 + [("a", 2)] * 2
+    assert [r["is_object"] for r in route_topics(rows).orderBy("offset").collect()] == [False] * 4 + [True] * 2
+    census = {r["field"]: (r["messages"], r["json_types"]) for r in payload_field_census(rows).collect()}
+    assert census == {name: (2, ["string"]), number: (2, ["number"]), "x": (2, ["array", "object"])}
+
+
 def test_repeated_field_name_counts_once(spark):
     got = payload_field_census(log(spark, '{"c":1,"c":"x"}', '{"c":2}')).collect()
     assert [(r["field"], r["messages"]) for r in got] == [("c", 2)]

@@ -28,14 +28,21 @@ def tidy_text(col: Column | str) -> Column:
     return F.initcap(F.trim(c))
 
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def json_object(text: Column, kind: str | T.DataType) -> Column:
     """``text`` as one JSON object of type ``kind``; null for anything else.
 
     Read as the only element of an array, so that text after the object counts as
-    an error. Quotes must be double.
+    an error. A tail that begins by closing the array would pass; where a bracket
+    follows a brace, the text must therefore also be the only field of an object.
+    Quotes must be double and numbers finite.
     """
-    wrapped = F.array(F.from_json(F.concat(F.lit("["), text, F.lit("]")), array_of(kind), {"allowSingleQuotes": "false"}))
-    return F.get(F.transform(wrapped, lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0)))), F.lit(0))
+    wrapped = F.array(F.from_json(F.concat(F.lit("["), text, F.lit("]")), array_of(kind), STRICT_JSON))
+    found = F.get(F.transform(wrapped, lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0)))), F.lit(0))
+    field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v map<string,string>", STRICT_JSON)["v"]
+    return F.when(~text.rlike(r"\}\s*\]") | field.isNotNull(), found)
 
 
 def array_of(kind: str | T.DataType) -> str | T.DataType:

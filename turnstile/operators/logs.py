@@ -6,7 +6,7 @@ redelivery, schema drift and consumer lag.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.domains import TOPIC_LABELS, UNKNOWN_TOPIC_LABEL
@@ -33,7 +33,7 @@ def route_topics(logs: DataFrame) -> DataFrame:
         value.alias("value"),
         label.alias("label"),
         (label != F.lit(UNKNOWN_TOPIC_LABEL)).alias("is_known"),
-        F.coalesce(json_object(value, "map<string,variant>").isNotNull(), F.lit(False)).alias("is_object"),
+        F.coalesce(json_object(value, "map<string,string>").isNotNull(), F.lit(False)).alias("is_object"),
     )
 
 
@@ -213,16 +213,30 @@ JSON_TYPE_OF_VARIANT = (
 )
 
 
+def fields_and_types(value: Column) -> Column:
+    """The top-level fields (``key``, ``kind``) of a JSON object, null for any other text.
+
+    An object inside that repeats a name is no variant; the fields of such a message
+    are read as text and their types told from how that text looks.
+    """
+    exact = F.map_entries(json_object(value, "map<string,variant>"))
+    texts = F.map_entries(json_object(value, "map<string,string>"))
+    look = lambda v: (
+        F.when(v.isNull(), "VOID").when(v.startswith("{"), "OBJECT").when(v.startswith("["), "ARRAY")
+        .when(v.isin("true", "false"), "BOOLEAN").when(v.try_cast("double").isNotNull(), "DOUBLE").otherwise("STRING")
+    )
+    return F.coalesce(
+        F.transform(exact, lambda e: F.struct(e["key"].alias("key"), F.schema_of_variant(e["value"]).alias("kind"))),
+        F.transform(texts, lambda e: F.struct(e["key"].alias("key"), look(e["value"]).alias("kind"))),
+    )
+
+
 def payload_field_census(logs: DataFrame) -> DataFrame:
     """Top-level JSON field names per topic, how many messages hold each, and
     the JSON types seen. Only values that parse as a JSON object count."""
-    fields = logs.select(
-        "topic", F.map_entries(json_object(decode_utf8("value"), "map<string,variant>")).alias("entries")
-    )
+    fields = logs.select("topic", fields_and_types(decode_utf8("value")).alias("entries"))
     # A name that a message repeats counts once, with the types of all its values.
-    types_of = lambda name: F.transform(
-        F.filter("entries", lambda e: e["key"] == name), lambda e: F.schema_of_variant(e["value"])
-    )
+    types_of = lambda name: F.transform(F.filter("entries", lambda e: e["key"] == name), lambda e: e["kind"])
     names = F.array_distinct(F.transform("entries", lambda e: e["key"]))
     held = fields.select("topic", F.explode(F.transform(names, lambda n: F.struct(n.alias("field"), types_of(n).alias("ts")))).alias("one"))
     counted = held.groupBy("topic", "one.field", "one.ts").agg(F.count(F.lit(1)).alias("messages"))
