@@ -43,6 +43,14 @@ def test_line_runs_match_brute_force(spark):
     assert [r["kept_text"] for r in sorted(got, key=lambda r: r["doc_id"])] == brute_runs(texts, 6)
 
 
+def test_line_runs_of_repeated_rows(spark):
+    lines = [f"line {i} of a made-up text" for i in range(60)]
+    rows = [(7, "\n".join(lines))] * 3 + [(None, "\n".join(lines[::-1]))] * 2 + [(8, "\n".join(["new", *lines[10:40]]))]
+    got = line_runs.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = sorted((r["row"]["doc_id"] or 9, r["kept_text"]) for r in got)
+    assert kept == [(7, rows[0][1])] * 3 + [(8, "new")] + [(9, rows[3][1])] * 2
+
+
 def test_line_runs_keep_null_empty_and_columns(spark):
     docs = documents(spark, [None, "", "x " * 60, "x " * 60])
     got = {r["doc_id"]: r for r in line_runs.without_repeated_lines(docs).collect()}

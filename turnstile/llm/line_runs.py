@@ -115,9 +115,12 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Later copies of runs: ``doc``, ``twin`` and ``runs``, an array of (start, lines).
 
     ``docs`` has ``doc``, ``twin`` and ``text``; the copy with the smallest
-    (doc, twin, line) is the first.
+    (doc, twin, line) is the first. Rows that repeat a (doc, twin) are one document.
     """
-    lines = settle(docs.filter("text is not null").mapInPandas(lambda b: number_lines(b, min_words), LINES))
+    lines = docs.filter("text is not null").mapInPandas(lambda b: number_lines(b, min_words), LINES)
+    if not docs.groupBy("doc", "twin").count().filter("count > 1").isEmpty():
+        lines = lines.dropDuplicates(list(PLACE))  # rows that repeat would be joined with each other
+    lines = settle(lines)
     ranks = suffix_intervals(lines, min_words)
     ahead = lines.filter("ahead > 0").select("doc", "twin", "line", F.col("ahead").alias("lines"))
     back = lines.filter("back > 1").select("doc", "twin", F.expr("line - back + 1"), "back")
