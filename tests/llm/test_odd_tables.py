@@ -1,10 +1,26 @@
 """Every operator on empty tables, rows of nulls, repeated rows and columns named like its own."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from turnstile.llm import articles, inner_products, languages, line_runs, mixing, neighbours, sharding, simhash, url_rules
+from turnstile.llm import (
+    articles,
+    clusters,
+    inner_products,
+    languages,
+    line_runs,
+    manifests,
+    mixing,
+    neighbours,
+    sharding,
+    simhash,
+    token_files,
+    url_rules,
+)
+from turnstile.paths import new_run_root
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 PAGE = "page_id long, url string, html string"
@@ -18,6 +34,12 @@ def judged(pages):
     return url_rules.judge_urls(pages, rules)
 
 
+def tokenized(docs):
+    path = new_run_root(docs.sparkSession, "odd-tokens")
+    token_files.write_token_files(docs, os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), path)
+    return token_files.read_token_files(docs.sparkSession, path)
+
+
 CASES = {
     "lines": (DOCUMENT, line_runs.without_repeated_lines, 5),
     "near copies": (DOCUMENT, simhash.near_copies, 5),
@@ -26,6 +48,9 @@ CASES = {
     "shards": (DOCUMENT, lambda df: sharding.shard_uniformly(df, 3), 5),
     "languages": (DOCUMENT, languages.in_documents, 5),
     "identified": (DOCUMENT, languages.keep_identified, 2),
+    "proofs": (DOCUMENT, lambda df: manifests.prove_rows(df, "source", "doc_id", "text"), 5),
+    "token files": (DOCUMENT, tokenized, 5),
+    "clusters": (VECTOR, lambda df: clusters.cluster_vectors(df, 3, 2, 4)[0], 2),
     "urls": (PAGE, judged, 5),
     "articles": (PAGE, articles.extract_articles, 5),
     "products": (VECTOR, lambda df: inner_products.highest_products(df, F.lit(True), 2), 0),
