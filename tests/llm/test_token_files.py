@@ -60,7 +60,8 @@ def test_files_of_bounded_size_in_order(spark):
 
 @pytest.mark.parametrize("name", [token_files.TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_encoder_keeps_white_space_where_the_tokenizer_does(name):
-    texts = ["A made-up  text,\n\twith it's own spaces ", "é ́x", "", None, " "]
+    texts = ["The mark \x01 itself, 3.5% OFF!? a,.b don't.re a.'s ÉCOLE, İ.x e\u0301.", "A made-up  text,\n\twith it's own spaces ", "é ́x", "", None, " "]
+    texts += [f"{chr(c)}.{chr(c)}" for c in range(0x20, 0x250)]
     encoder, plain = token_files.Encoder(model_path(name)), Tokenizer.from_file(model_path(name))
     ids, counts = encoder.encode(pa.array(texts, pa.string()))
     expected = [[*plain.encode(t or "", add_special_tokens=False).ids, 1] for t in texts]

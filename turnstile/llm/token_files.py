@@ -35,6 +35,11 @@ CHUNK_BITS = 8
 STRETCH_BITS = 512
 FILE_TOKENS = 2**24  # a file ends with the document that reaches so many
 PART_CHARS = 4_000_000
+MARK = "\x01"
+WORDS_AT_ONCE = 10_000
+KEPT_WORDS = 400_000
+#: Letters that stay letters in lower case.
+BEFORE_PUNCTUATION = r"([A-Za-z0-9À-ÖØ-öø-įı-ɏ])([.,;:!?])"
 HEAD = 6 * 8
 PLACE = "partition long, file long"
 DOCUMENTS = f"{PLACE}, slot long, doc_id long, begin long, ids binary"
@@ -43,34 +48,59 @@ DOCUMENTS = f"{PLACE}, slot long, doc_id long, begin long, ids binary"
 class Encoder:
     """Token ids of many texts at a time.
 
-    A tokenizer that drops white space encodes each word by itself, so a word that
-    occurs often needs to be encoded only once.
+    Where a tokenizer drops white space and cuts before punctuation, words are encoded
+    by themselves, so a word that occurs often needs to be encoded only once. New words
+    go to the tokenizer together, with a mark between them.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        a, b, both = self.ids(["a", "b", "a \n b"])
-        self.by_word = np.array_equal(np.concatenate([a, b]), both)
-
-    def ids(self, texts: list[str]) -> list[np.ndarray]:
-        found = []
-        for at in range(0, len(texts), 1000):
-            encoded = self.tokenizer.encode_batch_fast(texts[at : at + 1000], add_special_tokens=False)
-            found += [np.array(e.ids, dtype=np.uint32) for e in encoded]
-        return found
+        self.mark = self.ids(MARK)
+        parts = [self.ids(x) for x in ("it's", MARK, "é1", "?!", "b")]
+        self.by_word = len(self.mark) == 1 and np.array_equal(np.concatenate(parts), self.ids(f"it's {MARK} é1?! \n b"))
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.tokens, self.starts = np.array([END_ID], dtype=np.uint32), np.array([0, 1])  # entry 0 ends a text
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
+
+    def learn(self, words: list[str]) -> None:
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            new = words[at : at + WORDS_AT_ONCE]
+            joined = f" {MARK} ".join(new)
+            if self.by_word and joined.count(MARK) == len(new) - 1:
+                ids = self.ids(joined)
+                marks = ids == self.mark[0]
+                sizes = np.diff(np.concatenate([[-1], np.flatnonzero(marks), [len(ids)]])) - 1
+                ids = ids[~marks]
+            else:
+                found = [self.ids(w) for w in new]
+                ids, sizes = np.concatenate(found), np.array([len(x) for x in found])
+            self.known.update(zip(new, range(len(self.starts) - 1, len(self.starts) - 1 + len(new)), strict=True))
+            self.tokens = np.concatenate([self.tokens, ids])
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, with ``END_ID`` after each text, and each text's number of ids."""
+        if len(self.known) > KEPT_WORDS:
+            self.forget()
         texts = pc.fill_null(texts, "")
-        words = pc.ascii_split_whitespace(texts) if self.by_word else pa.array([[t] for t in texts.to_pylist()], pa.list_(pa.string()))
+        if self.by_word:
+            words = pc.ascii_split_whitespace(pc.ascii_lower(pc.replace_substring_regex(texts, BEFORE_PUNCTUATION, r"\1 \2")))
+        else:
+            words = pa.array([[t] for t in texts.to_pylist()], pa.list_(pa.string()))
         coded = words.flatten().dictionary_encode()
-        known = [*self.ids(coded.dictionary.to_pylist()), np.array([END_ID], dtype=np.uint32)]
+        found = coded.dictionary.to_pylist()
+        self.learn([w for w in found if w not in self.known])
+        entries = np.fromiter(map(self.known.__getitem__, found), np.int64, len(found))
         ends = np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))
-        which = np.insert(coded.indices.to_numpy().astype(np.int64), ends, len(known) - 1)
-        sizes = np.fromiter(map(len, known), np.int64, len(known))
-        starts, counts = np.cumsum(sizes) - sizes, sizes[which]
+        which = np.insert(entries[coded.indices.to_numpy()], ends, 0)
+        first, counts = self.starts[which], self.starts[which + 1] - self.starts[which]
         total = np.concatenate([[0], np.cumsum(counts)])
-        ids = np.concatenate(known)[np.repeat(starts[which] - total[:-1], counts) + np.arange(total[-1])]
+        ids = self.tokens[np.repeat(first - total[:-1], counts) + np.arange(total[-1])]
         return ids, np.diff(total[ends + np.arange(1, len(ends) + 1)], prepend=0)
 
 
@@ -171,6 +201,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, file_toke
     name = os.path.basename(tokenizer_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         encoder, partition, number = Encoder(SparkFiles.get(name)), TaskContext.get().partitionId(), 0
         held, size = [], 0
         flush = lambda: pa.RecordBatch.from_pydict(
