@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -104,6 +105,12 @@ class Encoder:
         return ids, np.diff(total[ends + np.arange(1, len(ends) + 1)], prepend=0)
 
 
+@lru_cache(maxsize=1)
+def encoder_from(path: str) -> Encoder:
+    """One encoder for all tasks of a worker, with the words it has learned."""
+    return Encoder(path)
+
+
 def code_levels(ids: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each level the chunks and which of their ids go on."""
     levels, rest = [], ids
@@ -202,7 +209,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, file_toke
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        encoder, partition, number = Encoder(SparkFiles.get(name)), TaskContext.get().partitionId(), 0
+        encoder, partition, number = encoder_from(SparkFiles.get(name)), TaskContext.get().partitionId(), 0
         held, size = [], 0
         flush = lambda: pa.RecordBatch.from_pydict(
             {"data": pa.array([pack(partition, number, *[np.concatenate(x) for x in zip(*held, strict=True)])], pa.binary())}
