@@ -147,7 +147,7 @@ def test_gold_versions_stay_few_and_failures_leave_the_old_tables(spark, root, m
     def fail(*_):
         raise OSError("no space left")
 
-    monkeypatch.setattr(S, "finish_gold", fail)
+    monkeypatch.setattr(S, "gold_from_parts", fail)
     with pytest.raises(OSError):
         handler(silver, 4)
     assert rows(S.read_gold(spark, MOVIES, root)["revenue_per_city"]) == before

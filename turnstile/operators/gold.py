@@ -36,11 +36,6 @@ def part_columns(spec: GoldSpec) -> list[str]:
     return names
 
 
-def gold_columns(domain: Domain) -> list[str]:
-    """The silver columns that a domain's gold tables need."""
-    return sorted({c for spec in domain.gold for c in [spec.key] + [m.column for m in spec.measures if m.column]})
-
-
 def part_expressions(spec: GoldSpec) -> list[Column]:
     """Aggregates over silver rows that give the parts."""
     exprs = []
@@ -57,11 +52,34 @@ def gold_parts(silver: DataFrame, spec: GoldSpec) -> DataFrame:
     return silver.groupBy(spec.key).agg(*part_expressions(spec))
 
 
-def merge_parts(parts: DataFrame, spec: GoldSpec) -> DataFrame:
-    """Add up parts of the same group (from several batches or states)."""
-    return parts.groupBy(spec.key).agg(
-        *[F.sum(c).cast("long").alias(c) for c in part_columns(spec)]
-    )
+def domain_keys(domain: Domain) -> list[str]:
+    """The columns that a domain's gold tables group by; two tables may share one."""
+    return list(dict.fromkeys(spec.key for spec in domain.gold))
+
+
+def domain_parts(silver: DataFrame, domain: Domain, *also: str) -> DataFrame:
+    """The parts of all gold tables of a domain, in one pass with one shuffle.
+
+    A row for each value of each key; ``grouped_by`` names the key, the other key
+    columns are null. Columns in ``also`` split every group further.
+    """
+    keys = domain_keys(domain)
+    sums = {name: part for spec in domain.gold for name, part in zip(part_columns(spec), part_expressions(spec), strict=True)}
+    label = F.coalesce(*[F.when(F.grouping(k) == 0, F.lit(k)) for k in keys])
+    sets = silver.groupingSets([[*also, k] for k in keys], *also, *keys)
+    return sets.agg(label.alias("grouped_by"), *sums.values()).select("grouped_by", *also, *keys, *sums)
+
+
+def merge_parts(parts: DataFrame, domain: Domain) -> DataFrame:
+    """Add up parts of the same group (from several batches or days)."""
+    groups = ["grouped_by", *domain_keys(domain)]
+    sums = sorted({c for spec in domain.gold for c in part_columns(spec)})
+    return parts.groupBy(*groups).agg(*[F.sum(c).cast("long").alias(c) for c in sums])
+
+
+def gold_from_parts(parts: DataFrame, spec: GoldSpec, stamp: Column | None = None) -> DataFrame:
+    """One gold table from a domain's merged parts, unsorted."""
+    return finish_gold(parts.filter(F.col("grouped_by") == spec.key), spec, stamp)
 
 
 def finish_gold(parts: DataFrame, spec: GoldSpec, stamp: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:

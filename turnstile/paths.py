@@ -46,6 +46,12 @@ def has_entries(spark: SparkSession, path: str, besides: str = "") -> bool:
     return any(entry.getPath().getName() != besides for entry in fs.listStatus(p))
 
 
+def entries(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in the folder ``path``."""
+    fs, p = _fs_path(spark, path)
+    return [entry.getPath().getName() for entry in fs.listStatus(p)]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file. Readers see the old or the new text, never an empty file."""
     fs, p = _fs_path(spark, path)
@@ -124,8 +130,8 @@ class PipelineRoot:
         """Home of the releases that hold all gold tables of the domain."""
         return join(self.root, "gold", self.domain)
 
-    def gold_parts(self, table: str, batch_id: int) -> str:
-        return join(self.root, "gold_parts", self.domain, table, f"batch_id={batch_id}")
+    def gold_parts(self, batch_id: int) -> str:
+        return join(self.root, "gold_parts", self.domain, f"batch_id={batch_id}")
 
     def checkpoint(self, query: str) -> str:
         return join(self.root, "checkpoints", query, self.domain)

@@ -14,9 +14,9 @@ from turnstile import paths as P
 from turnstile.domains import DOMAINS, IPL, LIVE, MOVIES, Domain
 from turnstile.functions import utc_date
 from turnstile.operators.analytics import union_all
-from turnstile.operators.feeds import as_log_records, encode_messages
+from turnstile.operators.feeds import as_log_records, encode_messages, in_log_order, publish_to_kafka
 from turnstile.operators.forecast import daily_counts, trend_forecast
-from turnstile.operators.gold import gold_columns, gold_table, report_rows
+from turnstile.operators.gold import domain_parts, report_rows
 from turnstile.operators.history import gold_history, with_batch
 from turnstile.operators.layers import (
     LANDING_SCHEMA,
@@ -35,9 +35,10 @@ from turnstile.plans import duckdb_sql
 from turnstile.plans.analytics import UPSERT_ORDER, upsert_rows
 from turnstile.plans.inputs import bronze_of, landing_of, log_of, silver_of
 from turnstile.sources.layers import compact_layer, current_path, describe_table, read_layer, require_rows
-from turnstile.sources.logs import stream_log, table_path
+from turnstile.sources.logs import RAW_LOG_SCHEMA, stream_log, table_path
 from turnstile.sources.releases import Release, new_version, publish
 from turnstile.streaming import pipeline as S
+from turnstile.streaming.backfill import BRONZE, SILVER, between, day_table, refill, store_days
 from turnstile.streaming.upserts import run_upsert
 from turnstile.streaming.windows import run_late_event_windows
 
@@ -180,6 +181,50 @@ def live_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_messages(spark, data_dir, LIVE)
 
 
+def republish(spark: SparkSession, data_dir: str, domain: Domain, root: str, servers: str | None = None) -> DataFrame:
+    """Send a domain's valid, tidied sales to a new topic; returns them with their old and new positions.
+
+    They go to the broker at ``servers`` if one is given, else to a log under ``root``
+    that has the source's layout and name.
+    """
+    log = log_of(spark, data_dir, domain)
+    source = F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset")
+    silver = keep_valid(to_bronze(to_landing(log), domain), domain).select(*silver_columns(domain), "partition", "offset")
+    sales = encode_messages(silver, domain, *source, F.col("kafka_timestamp").alias("timestamp"))
+    stored = P.join(root, "sent", domain.topic)
+    in_log_order(sales, log.select("partition").distinct().count() or 1).write.parquet(stored)
+    sent = spark.read.parquet(stored)
+    if servers:
+        publish_to_kafka(sent, servers)
+    else:
+        typed = {"key": F.col("key").cast("binary"), "value": F.col("value").cast("binary"), "timestampType": F.lit(0)}
+        sent.withColumns(typed).select(*RAW_LOG_SCHEMA.names).write.parquet(table_path(root, domain.log_table))
+    return sent
+
+
+def topics_republish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid, tidied sales of all domains sent to new topics and read back through the landing job."""
+    root, found = P.new_run_root(spark, "republish"), []
+    for d in DOMAINS:
+        places = republish(spark, data_dir, d, root).select("partition", "offset", "source_partition", "source_offset")
+        landed = bronze_of(spark, root, d).join(places, ["partition", "offset"])
+        found.append(
+            landed.select(
+                "topic",
+                "source_partition",
+                "source_offset",
+                "partition",
+                "offset",
+                F.col("kafka_timestamp").alias("timestamp"),
+                "key",
+                F.col(d.id_col).alias("id"),
+                F.col(d.quantity).alias("quantity"),
+                "price",
+            )
+        )
+    return union_all(found)
+
+
 def movies_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole booking log reprocessed into a new root; final row count per layer."""
     root = P.new_run_root(spark, "movies-replay")
@@ -191,16 +236,9 @@ def movies_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_gold(silver: DataFrame, domain: Domain, root: str) -> None:
-    """Store a domain's four gold tables and publish them together.
-
-    The silver columns they need are stored first, so that the messages are parsed
-    once and each table reads only its own columns.
-    """
+    """Store a domain's four gold tables, from one pass over ``silver``, and publish them together."""
     spark, r, version = silver.sparkSession, P.PipelineRoot(root, domain.name), new_version()
-    path = P.join(root, "gold_input", domain.name, version)
-    silver.select(*gold_columns(domain)).write.parquet(path)
-    for spec in domain.gold:
-        gold_table(spark.read.parquet(path), spec).write.parquet(P.join(r.gold(), version, spec.name))
+    S.write_gold(domain_parts(silver, domain), domain, P.join(r.gold(), version))
     publish(spark, r.gold(), Release(version))
 
 
@@ -320,6 +358,24 @@ def movies_gold_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def layer_backfill(spark: SparkSession, data_dir: str, first: str = "2026-04-01", last: str = "2026-04-30") -> DataFrame:
+    """Days from ``first`` to ``last`` reprocessed from stored bronze; rows and revenue per domain and broker day.
+
+    Silver and gold are first built for all other days.
+    """
+    root, chosen, found = P.new_run_root(spark, "backfill"), between(first, last), []
+    for d in DOMAINS:
+        store_days(bronze_of(spark, data_dir, d), d, root, BRONZE)
+        refill(spark, d, root, BRONZE, lambda day: not chosen(day))
+        refill(spark, d, root, BRONZE, chosen)
+        parsed, kept = (day_table(spark, d, root, layer).read() for layer in (BRONZE, SILVER))
+        rows, replayed = F.count(F.lit(1)), F.col("broker_day").between(first, last)
+        sales = kept.groupBy("broker_day").agg(rows.alias("silver_rows"), F.sum(d.revenue).alias("revenue"))
+        days = parsed.groupBy("broker_day").agg(rows.alias("bronze_rows")).join(sales, "broker_day", "left").na.fill(0)
+        found.append(days.select(F.lit(d.name).alias("domain"), "*", replayed.alias("replayed")))
+    return union_all(found)
+
+
 def layer_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the booking log into landing, then compact landing's files."""
     root = P.new_run_root(spark, "compaction")

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from turnstile import paths as P
 from turnstile.domains import Domain
-from turnstile.operators.gold import finish_gold, gold_columns, gold_parts, gold_table, merge_parts, ranked
+from turnstile.operators.gold import domain_parts, gold_from_parts, merge_parts, ranked
 from turnstile.operators.layers import (
     LANDING_SCHEMA,
     bronze_schema,
@@ -255,16 +255,26 @@ def stored_layer_counts(spark: SparkSession, root: P.PipelineRoot, domain: Domai
 
 # ---------------------------------------------------------------- gold
 
+TOTALS = "totals"
+
+
+def write_gold(totals: DataFrame, domain: Domain, path: str) -> None:
+    """Store a domain's four gold tables under ``path``, with the totals that they come from."""
+    totals.write.parquet(P.join(path, TOTALS))
+    stored = totals.sparkSession.read.parquet(P.join(path, TOTALS))
+    for spec in domain.gold:
+        gold_from_parts(stored, spec).write.parquet(P.join(path, spec.name))
+
 
 def gold_writer(spark: SparkSession, domain: Domain, root: str, mode: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` handler that publishes the four gold tables of a domain together.
 
-    In cumulative mode each batch's partial sums are stored and added to the
-    running totals of the release before; means come from summed parts and are
-    rounded once. A release knows its batch and the release before that, so a
-    repeated batch starts from the same totals and changes nothing. In
-    latest-batch mode the tables hold the current batch alone. An empty batch
-    leaves the tables in place.
+    One pass over the batch gives the partial sums of all four. They are stored, and
+    in cumulative mode added to the running totals of the release before; means come
+    from summed parts and are rounded once. A release knows its batch and the release
+    before that, so a repeated batch starts from the same totals and changes nothing.
+    In latest-batch mode the tables hold the current batch alone. An empty batch leaves
+    the tables in place.
     """
     r = P.PipelineRoot(root, domain.name)
     releases = Releases(spark, r.gold())
@@ -276,22 +286,11 @@ def gold_writer(spark: SparkSession, domain: Domain, root: str, mode: str) -> Ca
         repeated = now is not None and now.batch is not None and now.batch >= batch_id
         before = None if now is None else now.before if repeated else now.version
         version = new_version()
-        rows = batch.select(*gold_columns(domain)).persist()
-        try:
-            for spec in domain.gold:
-                table = P.join(r.gold(), version, spec.name)
-                if mode == LATEST_BATCH:
-                    gold_table(rows, spec).write.parquet(table)
-                    continue
-                parts_path, totals_path = r.gold_parts(spec.name, batch_id), P.join(r.gold(), version, "totals", spec.name)
-                gold_parts(rows, spec).write.mode("overwrite").parquet(parts_path)
-                parts = spark.read.parquet(parts_path)
-                if before:
-                    parts = parts.unionByName(spark.read.parquet(P.join(r.gold(), before, "totals", spec.name)))
-                merge_parts(parts, spec).write.parquet(totals_path)
-                finish_gold(spark.read.parquet(totals_path), spec).write.parquet(table)
-        finally:
-            rows.unpersist()
+        domain_parts(batch, domain).write.mode("overwrite").parquet(r.gold_parts(batch_id))
+        parts = spark.read.parquet(r.gold_parts(batch_id))
+        if mode == CUMULATIVE and before:
+            parts = parts.unionByName(spark.read.parquet(P.join(r.gold(), before, TOTALS)))
+        write_gold(merge_parts(parts, domain), domain, P.join(r.gold(), version))
         releases.publish(Release(version, before, batch_id))
 
     return handle

@@ -1,42 +1,56 @@
-"""A stored table with one row per key, merged batch by batch."""
+"""A stored table with one row per key, merged batch by batch.
+
+Keys are dealt into buckets by a hash. A batch rewrites only the buckets that hold one
+of its keys, so a small batch costs little however large the table is.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from turnstile.operators.analytics import latest_by_key, merge_latest
+from turnstile.sources.parts import SplitTable
+
+BUCKETS = 64
+
 
-from turnstile import paths as P
-from turnstile.operators.analytics import merge_latest
-from turnstile.sources.layers import current_path
-from turnstile.sources.releases import Release, Releases, current_release, new_version
+def keyed_table(spark: SparkSession, home: str, schema: T.StructType, buckets: int = BUCKETS) -> SplitTable:
+    """The keyed table under ``home``. The number of buckets stays as it was at the first write."""
+    return SplitTable(spark, home, schema, T.StructField(f"bucket_of_{buckets}", T.IntegerType()))
 
 
-def upsert_writer(spark: SparkSession, home: str, key: str, order: list[str]) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` handler merging each batch into the keyed table under ``home``.
+def upsert_writer(table: SplitTable, key: str, order: list[str], buckets: int = BUCKETS) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` handler merging each batch into a keyed ``table``.
 
     The row with the highest ``order`` stays, so a repeated batch changes nothing.
     """
-    releases = Releases(spark, home)
+    bucket = table.by.name
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        now = current_release(spark, home)
-        table = spark.read.parquet(current_path(spark, home)) if now else None
-        version = new_version()
-        merge_latest(table, batch, key, order).write.parquet(P.join(home, version))
-        releases.publish(Release(version, now.version if now else None, batch_id))
+        rows = latest_by_key(batch, key, order).withColumn(bucket, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")).persist()
+        try:
+            touched = {str(r[0]) for r in rows.select(bucket).distinct().collect()}  # at most one row for each bucket
+            if touched:
+                merged = merge_latest(table.read(touched.__contains__), rows, key, order)
+                table.replace(merged.repartition(bucket), touched.__contains__)
+        finally:
+            rows.unpersist()
 
     return handle
 
 
 def run_upsert(rows: DataFrame, home: str, checkpoint: str, key: str, order: list[str]) -> DataFrame:
     """Merge all that a stream holds now; returns the stored table. Run again to resume."""
-    spark = rows.sparkSession
+    table = keyed_table(rows.sparkSession, home, rows.schema)
     query = (
-        rows.writeStream.foreachBatch(upsert_writer(spark, home, key, order))
+        rows.writeStream.foreachBatch(upsert_writer(table, key, order))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(current_path(spark, home))
+    return table.read().drop(table.by.name)
