@@ -29,8 +29,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turns every text into subword tokens."""
-    return subwords.encoded_documents(docs)
+    """Turns every text into subword tokens, to be read by their ``position`` in the mix."""
+    return subwords.encoded_documents(mixing.with_position(docs), keep=("position", "doc_id", "source"))
 
 
 STAGES = [
