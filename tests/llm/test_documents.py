@@ -223,6 +223,20 @@ def test_copies_do_not_fill_a_language_sample(spark):
     assert np.array_equal(fitted.logs, once.logs) and fitted.logs.max() < 0
 
 
+def test_mix_order_survives_many_files(spark, tmp_path):
+    docs = documents(spark, [f"made-up text {i}" for i in range(600)], hot=300)
+    expected = mixing.mix_sources(docs, mixing.tempered_weights(docs)).orderBy("position").select("row.doc_id").collect()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        mixing.in_mixed_order(docs).write.parquet(str(tmp_path / "mix"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    stored = spark.read.parquet(str(tmp_path / "mix"))
+    assert len(stored.inputFiles()) > 4 and stored.columns == docs.columns
+    tokens = corpus_pipeline.encode(spark, stored, "").orderBy("position")
+    assert [r["doc_id"] for r in tokens.collect()] == [r["doc_id"] for r in expected]
+
+
 def test_pipeline_on_odd_documents(spark, odd_dir):
     tokens = corpus_pipeline.run(spark, odd_dir)
     assert 0 < tokens.count() < spark.read.parquet(f"{odd_dir}/documents.parquet").count()

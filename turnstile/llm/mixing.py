@@ -106,6 +106,16 @@ def in_mixed_order(docs: DataFrame) -> DataFrame:
     return mixed.repartitionByRange("position").sortWithinPartitions("position").select("row.*")
 
 
+def with_position(stored: DataFrame) -> DataFrame:
+    """Add ``position`` to rows read from files that :func:`in_mixed_order` filled; it rises along the mix.
+
+    Spark reads files in any order. The number in a file's name and the row's place in
+    the file tell where each row stands.
+    """
+    number = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
+    return stored.select("*", (F.shiftleft(number, 36) + F.col("_metadata.row_index")).alias("position"))
+
+
 def documents_in_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of every document in a mix that raises small sources."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "source", "n_chars")

@@ -31,7 +31,7 @@ from turnstile.llm.frames import packed
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 KEPT_STRETCHES = 250_000
-BATCH_CHARS = 1_000_000
+BATCH_CHARS = 400_000
 KEPT_PAIRS = 1_000_000
 PAIR_BITS = 21
 MIXER = np.uint64(0x9E3779B97F4A7C15)  # an odd number with mixed bits
@@ -276,11 +276,11 @@ def encode_texts(df: DataFrame, model_path: str) -> DataFrame:
     return out.select("row", "tokens", F.when(F.col("tokens").isNotNull(), F.size("tokens")).alias("n_tokens"), "round_trip")
 
 
-def encoded_documents(df: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Tokens of every document, by the model in ``tokenizer_dir`` (or TOKENIZER_DIR)."""
+def encoded_documents(df: DataFrame, tokenizer_dir: str | None = None, keep: tuple[str, ...] = ("doc_id", "source")) -> DataFrame:
+    """Tokens of every document, by the model in ``tokenizer_dir`` (or TOKENIZER_DIR), beside the columns to ``keep``."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    found = encode_texts(df.select("doc_id", "source", "text"), os.path.join(folder, MODEL_FILE))
-    return found.select("row.doc_id", "row.source", "tokens", "n_tokens", "round_trip")
+    found = encode_texts(df.select(*keep, "text"), os.path.join(folder, MODEL_FILE))
+    return found.select(*[f"row.{c}" for c in keep], "tokens", "n_tokens", "round_trip")
 
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
