@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from turnstile import paths as P
 from turnstile.domains import DOMAINS, IPL, LIVE, MOVIES, Domain
@@ -17,11 +18,12 @@ from turnstile.operators.analytics import union_all
 from turnstile.operators.feeds import as_log_records, encode_messages, in_log_order, publish_to_kafka
 from turnstile.operators.forecast import daily_counts, trend_forecast
 from turnstile.operators.gold import domain_parts, report_rows
-from turnstile.operators.history import gold_history, with_batch
+from turnstile.operators.history import batch_progress, batch_ranges, gold_history, with_batch
 from turnstile.operators.layers import (
     LANDING_SCHEMA,
     REJECTS_SCHEMA,
     bronze_schema,
+    first_broken_rule,
     keep_valid,
     silver_columns,
     silver_schema,
@@ -36,6 +38,7 @@ from turnstile.plans.analytics import UPSERT_ORDER, upsert_rows
 from turnstile.plans.inputs import bronze_of, landing_of, log_of, silver_of
 from turnstile.sources.layers import compact_layer, current_path, describe_table, read_layer, require_rows
 from turnstile.sources.logs import RAW_LOG_SCHEMA, stream_log, table_path
+from turnstile.sources.parts import SplitTable
 from turnstile.sources.releases import Release, new_version, publish
 from turnstile.streaming import pipeline as S
 from turnstile.streaming.backfill import BRONZE, SILVER, between, day_table, refill, store_days
@@ -43,6 +46,19 @@ from turnstile.streaming.upserts import run_upsert
 from turnstile.streaming.windows import run_late_event_windows
 
 
+PROGRESS_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("started_at", T.TimestampType()),
+        T.StructField("messages", T.LongType()),
+        T.StructField("rejected", T.LongType()),
+        T.StructField("top_reason", T.StringType()),
+        T.StructField("longest_wait", T.DoubleType()),
+    ]
+)
+
+
 def _log_path(data_dir: str, domain: Domain) -> str:
     return table_path(data_dir, domain.log_table)
 
@@ -354,10 +370,35 @@ def movies_gold_history(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = keep_valid(bronze_of(spark, data_dir, MOVIES), MOVIES).select(*columns)
     batches = spark.read.parquet(table_path(data_dir, "ingest_batches"))
     path = P.join(P.new_run_root(spark, "movies-history"), "revenue_per_movie")
-    gold_history(with_batch(silver, batches), MOVIES.gold_spec("revenue_per_movie")).write.parquet(path)
+    gold_history(with_batch(silver, batch_ranges(batches)), MOVIES.gold_spec("revenue_per_movie")).write.parquet(path)
     return spark.read.parquet(path)
 
 
+def store_progress(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Add the ingest batches that the table under ``root`` lacks; returns the whole table.
+
+    Only messages of these batches are read again. A run that fails adds nothing.
+    """
+    table = SplitTable(spark, P.join(root, "batches"), PROGRESS_SCHEMA, T.StructField("load", T.IntegerType()))
+    batches = spark.read.parquet(table_path(data_dir, "ingest_batches"))
+    new = batches.join(table.read().select("topic", "batch_id"), ["topic", "batch_id"], "left_anti")
+    ranges = batch_ranges(batches).join(new.select("topic", "batch_id").distinct(), ["topic", "batch_id"])
+    starts = ranges.groupBy("topic", "partition").agg(F.min("begin").alias("from"))
+    judged = []
+    for d in DOMAINS:
+        landed = landing_of(spark, data_dir, d).join(F.broadcast(starts), ["topic", "partition"]).filter("offset >= from")
+        judged.append(to_bronze(landed, d).select("topic", "partition", "offset", "kafka_timestamp", first_broken_rule(d).alias("reason")))
+    load = str(len(table.parts()))
+    found = batch_progress(with_batch(union_all(judged), ranges), new).withColumn("load", F.lit(int(load)))
+    table.replace(found, load.__eq__)
+    return table.read().drop("load")
+
+
+def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored size, rejects and longest wait of every ingest batch of the three topics."""
+    return store_progress(spark, data_dir, P.new_run_root(spark, "progress"))
+
+
 def layer_backfill(spark: SparkSession, data_dir: str, first: str = "2026-04-01", last: str = "2026-04-30") -> DataFrame:
     """Days from ``first`` to ``last`` reprocessed from stored bronze; rows and revenue per domain and broker day.
 
