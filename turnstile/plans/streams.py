@@ -33,6 +33,8 @@ from turnstile.operators.layers import (
     to_silver,
 )
 from turnstile.operators.repair import repair_rejects
+from turnstile.operators.warehouse import SALE_ORDER, dimensions, facts, latest_sales, sales_of, star_join
+from turnstile.operators.warehouse import sales_cube as cube_of
 from turnstile.plans import duckdb_sql
 from turnstile.plans.analytics import UPSERT_ORDER, upsert_rows
 from turnstile.plans.inputs import bronze_of, landing_of, log_of, silver_of
@@ -42,10 +44,11 @@ from turnstile.sources.parts import SplitTable
 from turnstile.sources.releases import Release, new_version, publish
 from turnstile.streaming import pipeline as S
 from turnstile.streaming.backfill import BRONZE, SILVER, between, day_table, refill, store_days
-from turnstile.streaming.upserts import run_upsert
+from turnstile.streaming.upserts import keyed_table, run_upsert, upsert_writer
 from turnstile.streaming.windows import run_late_event_windows
 
 
+WAREHOUSE_BUCKETS = 16
 PROGRESS_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -399,6 +402,41 @@ def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_progress(spark, data_dir, P.new_run_root(spark, "progress"))
 
 
+def load_sales(sales: DataFrame, root: str) -> dict[str, SplitTable]:
+    """Merge ``sales`` into the warehouse under ``root``: its facts and its dimensions.
+
+    Dimensions go first, so that every stored fact finds its names. The same load again
+    changes nothing.
+    """
+    spark, loads = sales.sparkSession, dimensions(sales)
+    tables = {}
+    for name, rows, key, order in [*((n, r, "key", ["key"]) for n, r in loads.items()), ("sales", facts(sales), "sale", SALE_ORDER)]:
+        tables[name] = keyed_table(spark, P.join(root, name), rows.schema, WAREHOUSE_BUCKETS)
+        upsert_writer(tables[name], key, order, WAREHOUSE_BUCKETS)(rows, 0)
+    return tables
+
+
+def all_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid sale of the three domains under clean names, repeats included."""
+    positions = "partition", "offset"
+    silver = {d: keep_valid(bronze_of(spark, data_dir, d), d).select(*silver_columns(d), *positions) for d in DOMAINS}
+    return union_all([sales_of(rows, d) for d, rows in silver.items()])
+
+
+def sales_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales of all domains stored as facts with names, places and dates, and joined again."""
+    root = P.new_run_root(spark, "warehouse")
+    staged = P.join(root, "staged")
+    all_sales(spark, data_dir).write.parquet(staged)
+    tables = load_sales(spark.read.parquet(staged), root)
+    return star_join(*(tables[name].read() for name in ("sales", "names", "places")))
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals of all domains' sales by domain, place and month, with every subtotal."""
+    return cube_of(latest_sales(all_sales(spark, data_dir)))
+
+
 def layer_backfill(spark: SparkSession, data_dir: str, first: str = "2026-04-01", last: str = "2026-04-30") -> DataFrame:
     """Days from ``first`` to ``last`` reprocessed from stored bronze; rows and revenue per domain and broker day.
 
