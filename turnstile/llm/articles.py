@@ -2,9 +2,9 @@
 
 Words score positive and tags negative; how much, pages that mark their article
 tell. One linear scan over a page finds the contiguous region with the best sum.
-The region is then widened to the page element that holds it, so that short
-headings and last lines stay, and parts that serve the site rather than the reader
-(menus, notices, adverts, forms, reader comments) are left out.
+The region's edges are then moved to those of the page element that holds it, so that
+short headings and last lines stay, and parts inside that serve the site rather than
+the reader (menus, notices, adverts, forms, reader comments) are left out.
 """
 
 from __future__ import annotations
@@ -64,7 +64,7 @@ class Holder:
 
 @dataclass
 class Block:
-    """A stretch of text without a block boundary, and the tags since the last one."""
+    """A stretch of text without a block boundary, and the tags opened since the last one."""
 
     holder: int
     text: str
@@ -141,7 +141,8 @@ def read_page(html: str) -> tuple[list[Holder], list[Block]]:
         elif tag in BLOCKS:
             close()
             heading = tag[0] == "h" and tag[1:].isdigit() and not found["end"]
-        tags.append(tag)
+        if not found["end"]:
+            tags.append(tag)
         if tag not in HOLDERS:
             continue
         if found["end"]:
@@ -177,7 +178,7 @@ def fit_weights(pages: list[str]) -> dict[str, float]:
     total_in, total_out, kinds = inside.total(), outside.total(), inside.keys() | outside.keys()
     odds = {k: log((inside[k] + 1) / (total_in + len(kinds)) * (total_out + len(kinds)) / (outside[k] + 1)) for k in kinds}
     # A word always speaks for the text around it, and a tag against it.
-    return {k: max(x, 0.5) if k == WORD else min(x, -0.5) for k, x in odds.items()} or {WORD: 1.0}
+    return {k: max(x, 0.1) if k == WORD else min(x, -0.5) for k, x in odds.items()} or {WORD: 1.0}
 
 
 def best_region(scores: list[float]) -> tuple[int, int]:
@@ -193,13 +194,17 @@ def best_region(scores: list[float]) -> tuple[int, int]:
 
 
 def main_text(html: str | None, weights: dict[str, float]) -> str:
-    """The page's article, blocks joined by an empty line; empty if there is none."""
+    """The page's article, blocks joined by an empty line; empty if there is none.
+
+    The scan goes over the whole page. Words of parts that serve the site do not count,
+    so such a part can lie inside the best region but not attract it.
+    """
     holders, blocks = read_page(html or "")
-    blocks = [b for b in blocks if not holders[b.holder].site]
     if not blocks:
         return ""
     word = weights.get(WORD, 1.0)
-    scores = [word * len(b.text.split()) + sum(weights.get(t, -1.0) for t in b.tags) for b in blocks]
+    words = [0 if holders[b.holder].site else len(b.text.split()) for b in blocks]
+    scores = [word * n + sum(weights.get(t, -1.0) for t in b.tags) for n, b in zip(words, blocks, strict=True)]
     start, end = best_region(scores)
 
     def above(holder: int) -> list[int]:
@@ -229,7 +234,7 @@ def main_text(html: str | None, weights: dict[str, float]) -> str:
             if holders[h].tag in ("page", "html", "body") or sum(scores[i] for i in added if not blocks[i].heading) < 0:
                 break
             chosen = wider
-    return "\n\n".join(blocks[i].text for i in chosen)
+    return "\n\n".join(blocks[i].text for i in chosen if not holders[blocks[i].holder].site)
 
 
 def extract_articles(pages: DataFrame, sample: int = SAMPLE_PAGES) -> DataFrame:
