@@ -13,7 +13,8 @@ from turnstile.domains import DOMAINS
 from turnstile.operators.warehouse import clean_name, latest_sales
 from turnstile.plans import streams
 
-WHITE_SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
+#: All characters that Unicode counts as white space; Python adds four separators.
+WHITE_SPACE = re.compile("[" + "".join(chr(c) for c in range(0x3001) if chr(c).isspace() and not 0x1C <= c <= 0x1F) + "]+")
 
 
 def clean(name):
@@ -43,9 +44,9 @@ def test_sales_of_all_domains(spark, folder, request):
 
 
 def test_names_are_cleaned(spark):
-    names = ["  café\t NOIR ", "CAFÉ noir", "a b", " \t　 ", "", None, "o'BRIEN"]
+    names = ["  cafe" + chr(0x301) + chr(0xA0) + " NOIR ", "CAF" + chr(0xC9) + " noir", "a" + chr(0x2003) + "b", " \t ", "", None, "o'BRIEN"]
     rows = spark.createDataFrame([(n,) for n in names], "name string").select(clean_name("name")).collect()
-    assert [r[0] for r in rows] == ["Café Noir", "Café Noir", "A B", None, None, None, "O'brien"] == [clean(n) for n in names]
+    assert [r[0] for r in rows] == ["Caf" + chr(0xE9) + " Noir"] * 2 + ["A B", None, None, None, "O'brien"] == [clean(n) for n in names]
 
 
 def test_loads_in_any_split_keep_every_key(spark, odd_dir, tmp_path):
