@@ -222,8 +222,13 @@ def main_text(html: str | None, weights: dict[str, float]) -> str:
     if marked:
         chosen = inside(marked[-1])
     elif holders[around[0]].tag in ("page", "html", "body"):
-        while start > 0 and blocks[start - 1].heading:
+        # Elements of the page that the region has entered belong to it as a whole.
+        entered = lambda i: [h for h in paths[i] if h not in around]
+        same = lambda i, k: bool(entered(i)) and entered(i)[-1:] == entered(k)[-1:]
+        while start > 0 and (blocks[start - 1].heading or same(start, start - 1)):
             start -= 1
+        while end < len(blocks) and same(end - 1, end):
+            end += 1
         chosen = list(range(start, end))
     else:
         # Go on to the element around it while what that adds is text rather than markup.
