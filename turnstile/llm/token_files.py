@@ -35,10 +35,10 @@ END_ID = 1
 CHUNK_BITS = 8
 STRETCH_BITS = 512
 FILE_TOKENS = 2**24  # a file ends with the document that reaches so many
-PART_CHARS = 4_000_000
+PART_CHARS = 2_000_000
 MARK = "\x01"
 WORDS_AT_ONCE = 10_000
-KEPT_WORDS = 400_000
+KEPT_WORDS = 300_000
 #: Letters that stay letters in lower case.
 BEFORE_PUNCTUATION = r"([A-Za-z0-9À-ÖØ-öø-įı-ɏ])([.,;:!?])"
 HEAD = 6 * 8
