@@ -1,6 +1,11 @@
 """Vector searches against brute force over small made-up vectors."""
 
+import math
+import os
+import tracemalloc
+
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from turnstile.llm import inner_products, neighbours
@@ -31,6 +36,28 @@ def test_highest_products(spark):
     assert inner_products.highest_products(df.limit(0), F.lit(True), 5).count() == 0
 
 
+def test_products_of_all_embeddings(spark, odd_dir):
+    rows = pq.read_table(os.path.join(odd_dir, "embeddings.parquet")).to_pylist()
+    whole = lambda v: [math.floor(256 * x) for x in v]
+    vectors = {r["vec_id"]: whole(r["embedding"]) for r in rows if r["embedding"] and all(x is not None and math.isfinite(x) for x in r["embedding"])}
+    got = ranked(inner_products.embedding_products(spark, odd_dir).collect())
+    queries = [i for i in vectors if i % 50 == 0]
+    assert got == brute(vectors, queries, 5, lambda a, b: sum(x * y for x, y in zip(a, b)))
+
+
+def test_wide_blocks_need_little_memory():
+    pick, ids = np.random.default_rng(2), np.arange(2048)
+    vectors = pick.integers(-300, 300, (2048, 1024))
+    vectors = vectors[np.argsort(-np.linalg.norm(vectors, axis=1))]
+    tracemalloc.start()
+    found = inner_products.search_block(ids, vectors, ids, vectors, np.full(2048, -np.inf), np.eye(1024), 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    exact = vectors.astype(float) @ vectors.T.astype(float)
+    np.fill_diagonal(exact, -np.inf)
+    assert np.array_equal(found["score"].to_numpy().reshape(-1, 5), -np.sort(-exact, axis=1)[:, :5]) and peak < 500e6
+
+
 def test_neighbours_recall_and_scores(spark):
     rng = np.random.default_rng(0)
     vectors = {i: rng.normal(size=16).tolist() for i in range(1500)}
