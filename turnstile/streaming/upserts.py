@@ -35,7 +35,8 @@ def upsert_writer(table: SplitTable, key: str, order: list[str], buckets: int =
         try:
             touched = {str(r[0]) for r in rows.select(bucket).distinct().collect()}  # at most one row for each bucket
             if touched:
-                merged = merge_latest(table.read(touched.__contains__), rows, key, order)
+                held = not touched.isdisjoint(table.parts())
+                merged = merge_latest(table.read(touched.__contains__), rows, key, order) if held else rows
                 table.replace(merged.repartition(bucket), touched.__contains__)
         finally:
             rows.unpersist()
