@@ -9,6 +9,7 @@ from turnstile.domains import DOMAINS
 from turnstile.operators import logs as LG
 from turnstile.operators import quality as Q
 from turnstile.operators.analytics import union_all
+from turnstile.operators.waits import wait_times
 from turnstile.plans import duckdb_sql as S
 from turnstile.plans.inputs import all_logs, bronze_of, commits_of, landing_of, silver_of
 
@@ -33,6 +34,11 @@ def commit_lag_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return LG.commit_lag(all_logs(spark, data_dir), commits_of(spark, data_dir))
 
 
+def message_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each day's messages waited until each consumer group had read them."""
+    return wait_times(all_logs(spark, data_dir), commits_of(spark, data_dir))
+
+
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redelivered messages and repeated ids per topic."""
     ids = union_all(

@@ -32,8 +32,9 @@ from turnstile.operators.layers import (
     to_rejects,
     to_silver,
 )
+from turnstile.operators.recommendations import baskets, film_similarities, recommend
 from turnstile.operators.repair import repair_rejects
-from turnstile.operators.warehouse import SALE_ORDER, dimensions, facts, latest_sales, sales_of, star_join
+from turnstile.operators.warehouse import SALE_ORDER, clean_name, dimensions, facts, latest_sales, sales_of, star_join
 from turnstile.operators.warehouse import sales_cube as cube_of
 from turnstile.plans import duckdb_sql
 from turnstile.plans.analytics import UPSERT_ORDER, upsert_rows
@@ -437,6 +438,20 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return cube_of(latest_sales(all_sales(spark, data_dir)))
 
 
+def movies_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five films for each cinema customer that customers with the same films booked.
+
+    The customers' films and the similarities of all films are stored on the way.
+    """
+    root = P.new_run_root(spark, "recommendations")
+    bookings = silver_of(spark, data_dir, MOVIES).select(clean_name("user").alias("user"), clean_name("movie").alias("movie"))
+    baskets(bookings).write.parquet(P.join(root, "customers"))
+    customers = spark.read.parquet(P.join(root, "customers"))
+    choices = customers.groupBy("basket").agg(F.first("films").alias("films"), F.count(F.lit(1)).alias("customers"))
+    film_similarities(choices).write.parquet(P.join(root, "similarities"))
+    return recommend(customers, choices, spark.read.parquet(P.join(root, "similarities")))
+
+
 def layer_backfill(spark: SparkSession, data_dir: str, first: str = "2026-04-01", last: str = "2026-04-30") -> DataFrame:
     """Days from ``first`` to ``last`` reprocessed from stored bronze; rows and revenue per domain and broker day.
 

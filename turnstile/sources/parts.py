@@ -73,3 +73,16 @@ class SplitTable:
             P.delete(self.spark, self.folder(*part))
         self.made = (self.made & (before.items() | after.items())) | {(v, version) for v in values}
         return sorted(values)
+
+    def clear(self) -> list[str]:
+        """Remove replaced parts at once, also from readers that have just opened them.
+
+        Only those that this object wrote; returns the folders of all others.
+        """
+        current = set(self.parts().items())
+        for part in self.made - current:
+            P.delete(self.spark, self.folder(*part))
+        self.made &= current
+        writes = [name for name in P.entries(self.spark, self.home) if name.startswith(f"{WRITE}=")]
+        held = [(name.split("=", 1)[1], w) for w in writes for name in P.entries(self.spark, P.join(self.home, w)) if name.startswith(f"{self.by.name}=")]
+        return [self.folder(*part) for part in held if part not in current]
