@@ -9,7 +9,7 @@ import pytest
 
 from tests import brute
 from turnstile.domains import DOMAINS
-from turnstile.operators.waits import wait_times
+from turnstile.operators.waits import read_times, wait_times
 from turnstile.plans import monitoring
 
 MICROSECOND = dt.timedelta(microseconds=1)
@@ -54,6 +54,6 @@ def test_commits_in_any_order_with_many_resets(spark):
         spark.createDataFrame(logs, "topic string, partition int, offset bigint, timestamp timestamp"),
         spark.createDataFrame(commits, "group_id string, topic string, partition int, committed_offset bigint, commit_time timestamp"),
     )
-    got = list(map(tuple, wait_times(*frames).collect()))
+    got = list(map(tuple, wait_times(read_times(*frames)).collect()))
     assert got and sorted(got, key=str) == sorted(expected(logs, commits), key=str)
-    assert wait_times(frames[0], frames[1].limit(0)).isEmpty()
+    assert wait_times(read_times(frames[0], frames[1].limit(0))).isEmpty()

@@ -68,13 +68,14 @@ def read_times(logs: DataFrame, commits: DataFrame) -> DataFrame:
     return rows.join(answers.groupBy(*case).agg(F.min("at").alias("at")), case, "left").select(*partition, "sent", "at")
 
 
-def wait_times(logs: DataFrame, commits: DataFrame) -> DataFrame:
+def wait_times(read: DataFrame) -> DataFrame:
     """Messages, unread ones and exact median, 95th percentile and longest wait for each group, topic and UTC day.
 
+    ``read`` holds the rows of :func:`read_times`; store them first, as they are used twice.
     Equal waits are counted before they are ranked, and ranked within minutes in parallel.
     """
     day = ["group_id", "topic", "day"]
-    waits = read_times(logs, commits).select(
+    waits = read.select(
         "group_id", "topic", utc_date(F.timestamp_micros("sent")).alias("day"), (F.col("at") - F.col("sent")).alias("wait")
     )
     counted = waits.groupBy(*day, "wait").agg(F.count(F.lit(1)).alias("n"))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnstile import paths as P
 from turnstile.domains import DOMAINS
 from turnstile.operators import logs as LG
 from turnstile.operators import quality as Q
 from turnstile.operators.analytics import union_all
-from turnstile.operators.waits import wait_times
+from turnstile.operators.waits import read_times, wait_times
 from turnstile.plans import duckdb_sql as S
 from turnstile.plans.inputs import all_logs, bronze_of, commits_of, landing_of, silver_of
 
@@ -35,8 +36,13 @@ def commit_lag_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each day's messages waited until each consumer group had read them."""
-    return wait_times(all_logs(spark, data_dir), commits_of(spark, data_dir))
+    """How long each day's messages waited until each consumer group had read them.
+
+    The time at which each message was read is stored on the way.
+    """
+    path = P.join(P.new_run_root(spark, "waits"), "read_times")
+    read_times(all_logs(spark, data_dir), commits_of(spark, data_dir)).write.parquet(path)
+    return wait_times(spark.read.parquet(path))
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
