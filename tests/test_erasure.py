@@ -15,7 +15,7 @@ from turnstile.operators.gold import gold_table, ranked
 from turnstile.operators.layers import to_landing
 from turnstile.plans.inputs import landing_of
 from turnstile.sources.logs import RAW_LOG_SCHEMA
-from turnstile.streaming.erasure import LANDING, PLACE, SILVER, ErasableLayers, messages_of
+from turnstile.streaming.erasure import LANDING, PLACE, SILVER, ErasableLayers, messages_of, without
 from turnstile.streaming.pipeline import read_gold
 
 
@@ -69,6 +69,15 @@ def test_customers_leave_every_layer(spark, odd_dir, tmp_path):
     assert contents(layers.tables[LANDING].read()) == others[LANDING]
 
 
+def test_messages_are_never_broadcast(spark, data_dir):
+    customers = spark.createDataFrame([("Ann Lee",)], "name string")
+    found = messages_of(landing_of(spark, data_dir, MOVIES), MOVIES, "user", customers)
+    places = spark.read.schema("partition int, offset bigint").parquet(f"{data_dir}/booking_log.parquet")
+    for df in (found, without(landing_of(spark, data_dir, MOVIES), places)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "Join" in plan and "BuildLeft" not in plan and "BroadcastExchange" not in plan
+
+
 @pytest.mark.parametrize(
     "value, erased",
     [

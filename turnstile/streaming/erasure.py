@@ -46,13 +46,19 @@ def pieces(text: Column) -> Column:
     return F.array_distinct(F.concat(*runs))
 
 
+def without(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """``rows`` but for those at the log positions of ``gone``, which may be too many for one process."""
+    return rows.join(gone.select(*PLACE).hint("shuffle_hash"), PLACE, "left_anti")
+
+
 def messages_of(landing: DataFrame, domain: Domain, field: str, customers: DataFrame) -> DataFrame:
     """Positions of the messages that belong to ``customers`` (clean names in ``name``), and the layer that holds each.
 
     A JSON object belongs to the customer whom its ``field`` names, in any ASCII case of
     the field's name. Any other text belongs to every customer whose name it contains,
     whatever the case. Such texts are first matched by the three characters that a name
-    begins with, so no text meets all names.
+    begins with, so no text meets all names. Both are semi joins, in which Spark may
+    broadcast the names but never the messages.
     """
     held = F.when(is_valid(domain), SILVER).otherwise(REJECTS)
     found = (*PLACE, "erased_from", DAY.name)
@@ -72,13 +78,12 @@ def messages_of(landing: DataFrame, domain: Domain, field: str, customers: DataF
         .select(*found, clean_name(text_of(F.col("entry.value"))).alias("name"))
         .join(customers, "name", "left_semi")
     )
-    names = customers.select(F.lower("name").alias("name")).withColumn("piece", F.substring("name", 1, 3))
+    names = customers.select(F.lower("name").alias("name")).withColumn("start", F.substring("name", 1, 3))
     by_text = (
         messages.filter("fields IS NULL")
         .select(*found, F.lower(clean_name("value")).alias("text"))
         .select(*found, "text", F.explode(pieces(F.col("text"))).alias("piece"))
-        .join(names, "piece")
-        .filter(F.contains("text", "name"))
+        .join(names, (F.col("piece") == F.col("start")) & F.contains("text", "name"), "left_semi")
     )
     return by_field.select(*found).union(by_text.select(*found)).distinct()
 
@@ -108,7 +113,7 @@ class ErasableLayers:
     def load(self, landing: DataFrame) -> None:
         """Store the layers of a whole log anew, without the messages erased before."""
         day = utc_date("kafka_timestamp").alias(DAY.name)
-        kept = landing.join(self.erased.read().select(*PLACE), PLACE, "left_anti")
+        kept = without(landing, self.erased.read()) if self.erased.parts() else landing
         self.put(LANDING, kept.withColumn(DAY.name, utc_date("timestamp")))
         landed = self.tables[LANDING].read()
         self.put(BRONZE, to_bronze(landed, self.domain).select("*", day))
@@ -127,14 +132,16 @@ class ErasableLayers:
         owner to remove.
         """
         load = str(len(self.erased.parts()))
+        customers = customers.select("name").distinct().persist()
+        customers.count()  # From here on Spark knows how few they are.
         found = messages_of(self.tables[LANDING].read(), self.domain, self.field, customers)
         self.erased.replace(found.withColumn(LOAD.name, F.lit(int(load))), load.__eq__)
+        customers.unpersist()
         gone = self.erased.read(load.__eq__)
         days = {str(r[0]) for r in gone.select(DAY.name).distinct().collect()}
         if days:
             for layer, table in self.tables.items():
-                rest = table.read(days.__contains__).join(gone.select(*PLACE), PLACE, "left_anti")
-                self.put(layer, rest, days.__contains__)
+                self.put(layer, without(table.read(days.__contains__), gone), days.__contains__)
                 if layer == SILVER:
                     refill(self.spark, self.domain, self.root, SILVER, days.__contains__)
         return [folder for table in self.tables.values() for folder in table.clear()]
