@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pandas as pd
@@ -138,6 +139,16 @@ def test_shards_are_exact_and_uniform(spark):
     assert sharding.shard_uniformly(documents(spark, []), 4).count() == 0
 
 
+def test_whole_documents_move_to_their_shards(spark, odd_dir, monkeypatch):
+    dealt, deal = [], sharding.shard_uniformly
+    monkeypatch.setattr(sharding, "shard_uniformly", lambda df, shards: dealt.append(df) or deal(df, shards))
+    got = {r["doc_id"]: (r["size"], r["text_crc32"]) for r in sharding.documents_in_shards(spark, odd_dir).collect()}
+    docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
+    assert dealt[0].columns == docs.columns
+    texts = {r["doc_id"]: (r["text"] or "").encode() for r in docs.collect()}
+    assert got == {i: (len(t) + 1, zlib.crc32(t)) for i, t in texts.items()}
+
+
 def test_url_rules_match_brute_force(spark):
     urls = [None, "", "no scheme", "http://ORG", "https://a.org/x?q#f", "http://Example.org/es/1", "http://example.org/en/12"]
     urls += ["http://b.example.org/en/2", "http://x.com/fr/", "http://com/de/a", "http://xcom/fr/", "http://a.b.c.com:80/de/", "http://x.com/fr/"]

@@ -90,17 +90,12 @@ def shard_uniformly(df: DataFrame, shards: int, seed: int = 42) -> DataFrame:
 
 
 def documents_in_shards(spark: SparkSession, sf_dir: str, shards: int = 16) -> DataFrame:
-    """Every document's shard and place in it, with its size and text checksum."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select(
-        "doc_id",
+    """Every document's shard and place in it, with the size and checksum of the text that arrived there."""
+    text = F.coalesce(F.col("row.text"), F.lit(""))
+    return shard_uniformly(spark.read.parquet(f"{sf_dir}/documents.parquet"), shards).select(
+        "row.doc_id",
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-    )
-    return shard_uniformly(docs, shards).select(
-        "row.doc_id",
-        "row.size",
-        "row.text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",
