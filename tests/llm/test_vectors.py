@@ -58,6 +58,16 @@ def test_wide_blocks_need_little_memory():
     assert np.array_equal(found["score"].to_numpy().reshape(-1, 5), -np.sort(-exact, axis=1)[:, :5]) and peak < 500e6
 
 
+def test_many_centroids_need_little_memory():
+    sample = neighbours.unit(np.random.default_rng(4).normal(size=(4096, 8)))
+    tracemalloc.start()
+    fitted = neighbours.fit_centroids(sample, 4096)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    near = fitted.points[:50] @ fitted.points.T
+    assert np.array_equal(fitted.links[:50, :3], np.argsort(-near, axis=1)[:, 1:4]) and peak < 100e6
+
+
 def test_neighbours_recall_and_scores(spark):
     rng = np.random.default_rng(0)
     vectors = {i: rng.normal(size=16).tolist() for i in range(1500)}

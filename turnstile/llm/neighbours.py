@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -96,7 +97,8 @@ def fit_centroids(sample: np.ndarray, lists: int, seed: int = 42) -> Centroids:
         pieces = halves
     points = np.stack([sample[p].mean(axis=0) for p in pieces])
     points /= np.maximum(np.linalg.norm(points, axis=1), 1e-12)[:, None]
-    links = np.argsort(-(points @ points.T), axis=1, kind="stable")[:, 1 : LINKS + 1]
+    order = lambda some: np.argsort(-(some @ points.T), axis=1, kind="stable")[:, 1 : LINKS + 1].copy()
+    links = np.vstack([order(points[at : at + 256]) for at in range(0, len(points), 256)])
     spread = (np.arange(len(points))[:, None] * 31 + np.arange(1, 5) * 7919) % len(points)  # far links keep it connected
     return Centroids(points, np.hstack([links, spread]))
 
@@ -105,6 +107,15 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1)[:, None]
 
 
+def gathered(df: DataFrame, width: int) -> np.ndarray:
+    """All vectors of a small ``df`` by vec_id, which never become single Python numbers on the way."""
+    vectors = df.toArrow().sort_by("vec_id")["vector"].combine_chunks()
+    out = np.zeros((len(vectors), width))
+    sizes = pc.list_value_length(vectors).to_numpy(zero_copy_only=False)
+    out[np.arange(width) < sizes[:, None]] = vectors.flatten().to_numpy(zero_copy_only=False)
+    return out
+
+
 def lists_of(centroids: Centroids, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The nearest lists of each unit vector, and which of them it enters."""
     lists, distance = centroids.nearest(vectors, 16)
@@ -160,9 +171,8 @@ def nearest_neighbours(df: DataFrame, is_query: Column, k: int) -> DataFrame:
     width, rows = df.agg(F.coalesce(F.max(F.size("vector")), F.lit(1)), F.count(F.lit(1))).first()
     count = max(1, min(MOST_LISTS, rows // LIST_VECTORS))
     enough = max(SAMPLE, min(SAMPLE_OF_LIST * count, SAMPLE_VALUES // max(1, width)))
-    sample = first_rows(df, F.xxhash64("vec_id"), enough).toPandas()  # bounded by SAMPLE or SAMPLE_VALUES
-    fitted = unit(matrix(sample["vector"], width, np.float64)) if rows else np.eye(1, width)
-    centroids = fit_centroids(fitted, count)
+    sample = first_rows(df, F.xxhash64("vec_id"), enough)  # bounded by SAMPLE or SAMPLE_VALUES
+    centroids = fit_centroids(unit(gathered(sample, width)) if rows else np.eye(1, width), count)
     ratio = needed_ratio(df, is_query, k, centroids, width)
 
     def to_search(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -199,14 +209,15 @@ def nearest_neighbours(df: DataFrame, is_query: Column, k: int) -> DataFrame:
         """Rows of up to about PART_ROWS vectors of one list, also for lists with most of the vectors."""
         sizes = placed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).alias("parts"))
         part = F.pmod(F.xxhash64("vec_id"), "parts").alias("part")
-        rows = placed.join(sizes, "list").select("list", part, F.struct("vec_id", "vector").alias("one"))
+        rows = placed.join(F.broadcast(sizes), "list").select("list", part, F.struct("vec_id", "vector").alias("one"))
         rows = rows.groupBy("list", "part").agg(F.collect_list("one").alias("all"))
         return rows.select("list", F.col("all.vec_id").alias(ids), F.col("all.vector").alias(vectors))
 
     queries = df.filter(is_query).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     asked = queries.mapInPandas(lambda b: place(b, to_search), PLACED)
     lists = df.mapInPandas(lambda b: place(b, lambda v: lists_of(centroids, v)), PLACED)
-    pairs = in_parts(lists, "ids", "vectors").join(in_parts(asked, "query_ids", "queries"), "list")
+    # A query is in many lists, which size estimates miss: neither side may be broadcast.
+    pairs = in_parts(lists, "ids", "vectors").join(in_parts(asked, "query_ids", "queries").hint("merge"), "list")
     return best_of_each(pairs.mapInPandas(search, "query_id long, vec_id long, score double"), k)
 
 
