@@ -108,8 +108,8 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def gathered(df: DataFrame, width: int) -> np.ndarray:
-    """All vectors of a small ``df`` by vec_id, which never become single Python numbers on the way."""
-    vectors = df.toArrow().sort_by("vec_id")["vector"].combine_chunks()
+    """All vectors of a small ``df`` by ``place``, which never become single Python numbers on the way."""
+    vectors = df.toArrow().sort_by("place")["vector"].combine_chunks()
     out = np.zeros((len(vectors), width))
     sizes = pc.list_value_length(vectors).to_numpy(zero_copy_only=False)
     out[np.arange(width) < sizes[:, None]] = vectors.flatten().to_numpy(zero_copy_only=False)
@@ -171,7 +171,8 @@ def nearest_neighbours(df: DataFrame, is_query: Column, k: int) -> DataFrame:
     width, rows = df.agg(F.coalesce(F.max(F.size("vector")), F.lit(1)), F.count(F.lit(1))).first()
     count = max(1, min(MOST_LISTS, rows // LIST_VECTORS))
     enough = max(SAMPLE, min(SAMPLE_OF_LIST * count, SAMPLE_VALUES // max(1, width)))
-    sample = first_rows(df, F.xxhash64("vec_id"), enough)  # bounded by SAMPLE or SAMPLE_VALUES
+    placed = df.withColumn("place", F.monotonically_increasing_id())  # a fixed order, which the fitting depends on
+    sample = first_rows(placed, F.xxhash64("vec_id"), enough)  # bounded by SAMPLE or SAMPLE_VALUES
     centroids = fit_centroids(unit(gathered(sample, width)) if rows else np.eye(1, width), count)
     ratio = needed_ratio(df, is_query, k, centroids, width)
 
